@@ -19,6 +19,7 @@ from tagtally.operators import posts as post_ops
 from tagtally.operators import store as store_ops
 from tagtally.operators import subscriptions as sub_ops
 from tagtally.operators import timeline as tl_ops
+from tagtally.session import checkpoint_dir
 from tagtally.sources.commands import command_envelope, read_command_log
 from tagtally.sources.posts import post_envelope, read_posts
 from tagtally.sources.store import read_stat_table
@@ -103,6 +104,14 @@ class TagWatch:
         stored = read_stat_table(spark, table_path(folder, STORE_TABLE))
         return cls(spark, posts, command_envelope(records), stored, **kwargs)
 
+    def materialize(self, *names: str) -> "TagWatch":
+        """Checkpoint the named results to the shared checkpoint folder, so
+        later results read them instead of recomputing their lineage."""
+        checkpoint_dir(self.spark)
+        for name in names:
+            self.__dict__[name] = getattr(self, name).checkpoint()
+        return self
+
     # ---- sources --------------------------------------------------------
 
     @cached_property

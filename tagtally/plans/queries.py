@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tagtally.operators import posts as post_ops
 from tagtally.operators import reports
 from tagtally.operators import store as store_ops
-from tagtally.plans.batch import POSTS_TABLE, TagWatch, table_path
+from tagtally.plans.batch import COMMANDS_TABLE, POSTS_TABLE, STORE_TABLE, TagWatch, table_path
 from tagtally.session import checkpoint_dir
 
 
@@ -293,3 +293,41 @@ def run_summary(spark, folder):
     return allm.groupBy().agg(
         *[F.max(F.when(F.col("k") == n, F.col("v"))).cast("bigint").alias(n) for n in RUN_SUMMARY_COLUMNS]
     )
+
+
+# ---- whole jobs --------------------------------------------------------------
+
+
+def tag_watch_batch(spark, folder):
+    """Run the batch job over the whole tables; the store after the run."""
+    from tagtally.plans.jobs import run_batch
+
+    out = work_folder(spark, "tag_watch_batch")
+    run_batch(
+        spark,
+        table_path(folder, POSTS_TABLE),
+        table_path(folder, COMMANDS_TABLE),
+        table_path(folder, STORE_TABLE),
+        f"{out}/store",
+        quarantine_path=f"{out}/quarantine",
+    )
+    return spark.read.parquet(f"{out}/store")
+
+
+def tag_watch_resume(spark, folder, cut=None):
+    """Run the batch job in two time slices, resuming from the saved state.
+
+    Run 1 takes rows before ``cut`` (default: the midpoint of the post
+    times), run 2 the rest, starting from run 1's counts, subscriber sets
+    and store.  The store after run 2 equals one run over everything.
+    """
+    from tagtally.plans.jobs import run_batch
+
+    cut = cut if cut is not None else midpoint_time(spark, folder)
+    out = work_folder(spark, "tag_watch_resume")
+    posts, commands = table_path(folder, POSTS_TABLE), table_path(folder, COMMANDS_TABLE)
+    run_batch(spark, posts, commands, table_path(folder, STORE_TABLE), f"{out}/store1",
+              state_out=f"{out}/state1", until=cut)
+    run_batch(spark, posts, commands, f"{out}/store1", f"{out}/store2",
+              state_in=f"{out}/state1", state_out=f"{out}/state2", since=cut)
+    return spark.read.parquet(f"{out}/store2")
