@@ -3,7 +3,9 @@
 Exact copies of a message share ``seq`` and everything else, so removing
 copies commutes with every per-message step.  The operators therefore parse
 and explode first, right after the scan, and drop copies as late as possible
-on the narrowest rows, instead of shuffling the raw JSON.
+on the narrowest rows, instead of shuffling the raw JSON.  Every derived row
+is a function of ``seq``, so copies are removed with a hash ``distinct`` whose
+partial aggregation already runs before the shuffle.
 """
 
 from __future__ import annotations
@@ -67,7 +69,7 @@ def parse_posts(messages: DataFrame) -> DataFrame:
             "mentions",
             F.col("reason").isNull().alias("is_valid"),
         )
-        .dropDuplicates(["seq"])
+        .distinct()
     )
 
 
@@ -77,7 +79,7 @@ def valid_posts(messages: DataFrame) -> DataFrame:
         decode_posts(messages)
         .where(F.col("reason").isNull())
         .select("seq", "ts", "post_id", "hashtags", "mentions")
-        .dropDuplicates(["seq"])
+        .distinct()
     )
 
 
@@ -87,14 +89,23 @@ def malformed_posts(messages: DataFrame) -> DataFrame:
         decode_posts(messages)
         .where(F.col("reason").isNotNull())
         .select("seq", "ts", "value", "reason")
-        .dropDuplicates(["seq"])
+        .distinct()
     )
 
 
-def _explode(decoded: DataFrame, keys) -> DataFrame:
+def _explode(decoded: DataFrame, keys, *carry) -> DataFrame:
+    """One row per element of ``keys``.
+
+    The outer form plus a filter on the generated position is used on
+    purpose: for a plain ``posexplode`` the optimizer infers a
+    ``size(keys) > 0`` filter and pushes it below the projection, which would
+    decode every message's JSON once more per reference.  A filter on the
+    generated column cannot move below the generator, so each message is
+    decoded exactly once.
+    """
     return decoded.select(
-        "seq", "ts", "post_id", F.posexplode(keys).alias("pos", "criterion")
-    )
+        "seq", "ts", "post_id", *carry, F.posexplode_outer(keys).alias("pos", "criterion")
+    ).where(F.col("pos").isNotNull())
 
 
 def raw_occurrences(messages: DataFrame) -> DataFrame:
@@ -110,7 +121,7 @@ def raw_occurrences(messages: DataFrame) -> DataFrame:
 
 def criterion_occurrences(messages: DataFrame) -> DataFrame:
     """One row per hashtag and mention of each valid post, repeats kept."""
-    return raw_occurrences(messages).dropDuplicates(["seq", "pos"])
+    return raw_occurrences(messages).distinct()
 
 
 def hashtag_occurrences(messages: DataFrame) -> DataFrame:
@@ -119,7 +130,7 @@ def hashtag_occurrences(messages: DataFrame) -> DataFrame:
     return (
         _explode(decoded, keys)
         .select("seq", "ts", "pos", "post_id", "criterion")
-        .dropDuplicates(["seq", "pos"])
+        .distinct()
     )
 
 
@@ -127,21 +138,15 @@ def mention_occurrences(messages: DataFrame) -> DataFrame:
     decoded = decode_posts(messages)
     keys = F.transform("mentions", lambda m: F.concat(F.lit(MENTION_PREFIX), m))
     return (
-        decoded.select(
-            "seq",
-            "ts",
-            "post_id",
-            F.size("hashtags").alias("_n_tags"),
-            F.posexplode(keys).alias("_i", "criterion"),
-        )
+        _explode(decoded, keys, F.size("hashtags").alias("_n_tags"))
         .select(
             "seq",
             "ts",
-            (F.col("_n_tags") + F.col("_i")).cast("int").alias("pos"),
+            (F.col("_n_tags") + F.col("pos")).cast("int").alias("pos"),
             "post_id",
             "criterion",
         )
-        .dropDuplicates(["seq", "pos"])
+        .distinct()
     )
 
 
@@ -154,4 +159,4 @@ def post_intake(messages: DataFrame) -> DataFrame:
         "seq",
         post_kind(F.col("reason"), F.col("_is_delete"), F.col("_is_limit"), n).alias("kind"),
         n.cast("bigint").alias("occurrences"),
-    ).dropDuplicates(["seq"])
+    ).distinct()

@@ -14,9 +14,9 @@ a single task, so numbering is done in two levels:
 2. per-bucket totals (a small table) are accumulated over the buckets of each
    criterion and added back.
 
-Exact copies of an occurrence (a message landed twice) sort next to each
-other inside a bucket and are dropped by the same sort, before numbering, so
-no separate de-duplication shuffle of the occurrences is needed.
+Exact copies of an occurrence (a message landed twice) fall into the same
+``(criterion, bucket)`` group and are dropped there, so de-duplication needs
+no shuffle of its own.
 """
 
 from __future__ import annotations
@@ -64,34 +64,57 @@ def command_rows(commands: DataFrame) -> DataFrame:
 
 
 def bucket_of(ots, bucket_seconds: int):
-    return F.floor(F.unix_micros(ots) / F.lit(int(bucket_seconds) * 1_000_000)).cast("bigint")
+    """The time bucket of a row.
 
+    Declared non-null (times are never null), so joins on it infer no
+    ``isnotnull`` filter: such a filter would be pushed into one copy of the
+    timeline only and stop Spark from reusing the timeline's exchange.
+    """
+    width = F.lit(int(bucket_seconds) * 1_000_000)
+    return F.coalesce(F.floor(F.unix_micros(ots) / width).cast("bigint"), F.lit(0).cast("bigint"))
 
-def number_timeline(
-    rows: DataFrame,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    initial_counts: DataFrame | None = None,
-) -> DataFrame:
-    """Number every row of each criterion in apply order.
 
-    Adds ``step`` (1-based place among all rows of the criterion) and ``cnt``
-    (occurrences up to and including the row; for a command, the occurrences
-    before it).  ``initial_counts (criterion, cnt)`` resumes counting from an
-    earlier run.  Exact copies of a row are removed.
+def bucket_rows(rows: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Timeline rows clustered by ``(criterion, bucket)``, copies removed.
+
+    One shuffle on ``(criterion, bucket)`` serves the de-duplication, the
+    numbering window and the per-bucket totals: each only needs rows
+    clustered by a superset of those keys.
     """
-    bucketed = rows.withColumn("bucket", bucket_of(F.col("ots"), bucket_seconds))
+    # A timeline row always has a criterion and a time; declaring the keys
+    # non-null keeps joins from inferring filters on them.
+    cols = [F.coalesce(F.col("criterion"), F.lit("")).alias("criterion")] + TIMELINE_COLUMNS[1:]
+    bucketed = rows.select(*cols, bucket_of(F.col("ots"), bucket_seconds).alias("bucket"))
+    return bucketed.repartition("criterion", "bucket").distinct()
+
+
+def number_within_buckets(rows: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """First level: de-duplicate and number rows inside each bucket.
+
+    Adds ``bucket``, ``step_in`` (place inside the bucket) and ``occ_in``
+    (occurrences up to the row inside the bucket).  This is the one step that
+    shuffles every occurrence; its result is what a job materialises.
+    """
+    distinct = bucket_rows(rows, bucket_seconds)
     w = Window.partitionBy("criterion", "bucket").orderBy(*APPLY_ORDER)
-    key = F.struct("side", "seq", "pos")
-    distinct = bucketed.withColumn(
-        "_copy", F.coalesce(F.lag(key).over(w) == key, F.lit(False))
-    ).where(~F.col("_copy"))
-    numbered = distinct.select(
+    return distinct.select(
         *TIMELINE_COLUMNS,
         "bucket",
         F.row_number().over(w).alias("step_in"),
         F.sum("side").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("occ_in"),
     )
-    per_bucket = numbered.groupBy("criterion", "bucket").agg(
+
+
+def add_bucket_offsets(
+    within: DataFrame, initial_counts: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Second level: add the rows and occurrences of all earlier buckets.
+
+    The per-bucket totals are a small table (one row per criterion and
+    bucket, combined map-side); their running sums are joined back on
+    ``(criterion, bucket)``.  Returns ``(numbered, totals)``.
+    """
+    per_bucket = within.groupBy("criterion", "bucket").agg(
         F.max("step_in").alias("n_rows"), F.max("occ_in").alias("n_occ")
     )
     before = Window.partitionBy("criterion").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -110,11 +133,36 @@ def number_timeline(
             "rows_before",
             (F.col("occ_before") + F.coalesce(F.col("_cnt0"), F.lit(0))).alias("occ_before"),
         )
-    return numbered.join(offsets, ["criterion", "bucket"]).select(
+    numbered = within.join(offsets, ["criterion", "bucket"]).select(
         *TIMELINE_COLUMNS,
         (F.col("rows_before") + F.col("step_in")).cast("bigint").alias("step"),
         (F.col("occ_before") + F.col("occ_in")).cast("bigint").alias("cnt"),
     )
+    totals = per_bucket.groupBy("criterion").agg(F.sum("n_occ").alias("cnt")).where(F.col("cnt") > 0)
+    if initial_counts is not None:
+        totals = (
+            totals.unionByName(initial_counts.select("criterion", "cnt"))
+            .groupBy("criterion")
+            .agg(F.sum("cnt").alias("cnt"))
+        )
+    return numbered, totals.select("criterion", F.col("cnt").cast("bigint").alias("cnt"))
+
+
+def number_timeline(
+    rows: DataFrame,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    initial_counts: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Number every row of each criterion in apply order.
+
+    Returns ``(numbered, totals)``.  ``numbered`` adds ``step`` (1-based place
+    among all rows of the criterion) and ``cnt`` (occurrences up to and
+    including the row; for a command, the occurrences before it).
+    ``totals (criterion, cnt)`` is each criterion's count at the end.
+    ``initial_counts (criterion, cnt)`` resumes counting from an earlier run.
+    Exact copies of a row are removed.
+    """
+    return add_bucket_offsets(number_within_buckets(rows, bucket_seconds), initial_counts)
 
 
 def running_counts(numbered: DataFrame) -> DataFrame:

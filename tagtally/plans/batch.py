@@ -53,6 +53,10 @@ class TagWatch:
         ``(criterion, subscriber)``, to resume from.
     on_error:
         ``'drop'`` quarantines invalid commands, ``'fail'`` fails the job.
+    materialize_timeline:
+        Checkpoint the numbered timeline once it is first needed (default),
+        so results that read it several times do not redo the parse and the
+        shuffle.
     """
 
     def __init__(
@@ -67,8 +71,10 @@ class TagWatch:
         initial_counts: DataFrame | None = None,
         initial_subscribers: DataFrame | None = None,
         on_error: str = "drop",
+        materialize_timeline: bool = True,
     ):
         self.spark = spark
+        self.materialize_timeline = materialize_timeline
         self.posts = posts
         self.command_env = commands
         self.stored = stored
@@ -178,9 +184,28 @@ class TagWatch:
         cmds = tl_ops.command_rows(self.flagged_commands.where(~F.col("carried")))
         return occ.unionByName(cmds)
 
+    @cached_property
+    def numbered_within_buckets(self) -> DataFrame:
+        """First-level numbering of the timeline, written once.
+
+        Every later result reads these rows, several of them more than once;
+        checkpointing them to the shared checkpoint folder means the posts are
+        scanned, parsed and shuffled once per run, and a lost executor never
+        forces that work again.
+        """
+        within = tl_ops.number_within_buckets(self.timeline_rows, self.bucket_seconds)
+        if not self.materialize_timeline:
+            return within
+        checkpoint_dir(self.spark)
+        return within.checkpoint()
+
+    @cached_property
+    def _numbering(self) -> tuple[DataFrame, DataFrame]:
+        return tl_ops.add_bucket_offsets(self.numbered_within_buckets, self.initial_counts)
+
     @cached_property
     def numbered(self) -> DataFrame:
-        return tl_ops.number_timeline(self.timeline_rows, self.bucket_seconds, self.initial_counts)
+        return self._numbering[0]
 
     @cached_property
     def keyed_timeline(self) -> DataFrame:
@@ -195,14 +220,7 @@ class TagWatch:
     @cached_property
     def totals(self) -> DataFrame:
         """Each criterion's count at the end of the run."""
-        seen = self.running_counts.groupBy("criterion").agg(F.max("cnt").alias("cnt"))
-        if self.initial_counts is None:
-            return seen
-        return (
-            seen.unionByName(self.initial_counts.select("criterion", "cnt"))
-            .groupBy("criterion")
-            .agg(F.max("cnt").cast("bigint").alias("cnt"))
-        )
+        return self._numbering[1]
 
     # ---- subscriptions --------------------------------------------------
 
