@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtally.operators import arrival as arr_ops
 from tagtally.operators import commands as cmd_ops
 from tagtally.operators import notifications as notif_ops
 from tagtally.operators import posts as post_ops
@@ -57,6 +58,10 @@ class TagWatch:
         Checkpoint the numbered timeline once it is first needed (default),
         so results that read it several times do not redo the parse and the
         shuffle.
+    arrival_order:
+        Apply rows in the order a running job receives them (each source in
+        its own order, a late row when the job reaches it) instead of in time
+        order.
     """
 
     def __init__(
@@ -72,9 +77,11 @@ class TagWatch:
         initial_subscribers: DataFrame | None = None,
         on_error: str = "drop",
         materialize_timeline: bool = True,
+        arrival_order: bool = False,
     ):
         self.spark = spark
         self.materialize_timeline = materialize_timeline
+        self.arrival_order = arrival_order
         self.posts = posts
         self.command_env = commands
         self.stored = stored
@@ -174,13 +181,19 @@ class TagWatch:
     @cached_property
     def flagged_commands(self) -> DataFrame:
         """Valid commands (and carried pairs) with their ``effective`` flag."""
-        return sub_ops.flag_effective(self.parse_commands, self.initial_subscribers)
+        commands = self.parse_commands
+        if self.arrival_order:
+            commands = commands.join(arr_ops.command_arrival(self.command_env), "seq")
+        return sub_ops.flag_effective(commands, self.initial_subscribers)
 
     # ---- timeline -------------------------------------------------------
 
     @cached_property
     def timeline_rows(self) -> DataFrame:
-        occ = tl_ops.occurrence_rows(post_ops.raw_occurrences(self.posts))
+        occurrences = post_ops.raw_occurrences(self.posts)
+        if self.arrival_order:
+            occurrences = occurrences.join(arr_ops.post_arrival(self.posts), "seq")
+        occ = tl_ops.occurrence_rows(occurrences)
         cmds = tl_ops.command_rows(self.flagged_commands.where(~F.col("carried")))
         return occ.unionByName(cmds)
 

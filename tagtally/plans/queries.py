@@ -124,6 +124,12 @@ def notifications(spark, folder):
     return _tw(spark, folder).notifications
 
 
+def notifications_arrival_order(spark, folder):
+    """The notifications of a live run: posts by ``seq`` and each topic
+    partition's commands by offset, a late row applied when it is reached."""
+    return _tw(spark, folder, arrival_order=True).notifications
+
+
 def deliveries(spark, folder):
     return _tw(spark, folder).deliveries
 

@@ -83,11 +83,31 @@ class Model:
     latest: dict = field(default_factory=dict)
 
 
-def run(posts, commands, initial_counts=None, initial_subs=None):
+def arrival(rows, part=lambda seq: 0):
+    """{seq: latest ts seen in the row's part up to and including it}."""
+    out, latest = {}, {}
+    for seq, ts, _ in sorted(rows, key=lambda r: r[0]):
+        k = part(seq)
+        latest[k] = max(latest.get(k, ts), ts)
+        out[seq] = latest[k]
+    return out
+
+
+def run(posts, commands, initial_counts=None, initial_subs=None, arrival_order=False):
     """posts: [(seq, ts, value)] distinct by seq; commands: [(seq, ts, value)].
 
+    With ``arrival_order`` rows apply in the order a live job reads them:
+    posts by seq, commands by seq within a topic partition (the low 16 bits),
+    each at the latest time seen so far in its source.
+
     Returns a Model with every emitted notification and span.
     """
+    if arrival_order:
+        post_ots = arrival(posts)
+        cmd_ots = arrival(commands, lambda seq: seq & 0xFFFF)
+    else:
+        post_ots = {seq: ts for seq, ts, _ in posts}
+        cmd_ots = {seq: ts for seq, ts, _ in commands}
     m = Model()
     for c, n in (initial_counts or {}).items():
         m.counts[c] = n
@@ -105,14 +125,14 @@ def run(posts, commands, initial_counts=None, initial_subs=None):
         tags, ments = post_criteria(obj)
         keys = ["#" + t for t in tags] + ["@" + x for x in ments]
         for pos, key in enumerate(keys):
-            rows.append((ts, 1, seq, pos, key, None))
+            rows.append((post_ots[seq], 1, seq, pos, key, None, ts))
     for seq, ts, value in commands:
         parsed = parse_command(value)
         if parsed is None:
             continue
-        rows.append((ts, 0, seq, 0, parsed[2], parsed))
+        rows.append((cmd_ots[seq], 0, seq, 0, parsed[2], parsed, ts))
     rows.sort(key=lambda r: (r[0], r[1], r[2], r[3]))
-    for ts, side, seq, pos, crit, parsed in rows:
+    for _, side, seq, pos, crit, parsed, ts in rows:
         if side == 1:
             m.counts[crit] += 1
             n = m.counts[crit]

@@ -82,3 +82,32 @@ def test_command_effect(case):
     tw, m = case
     got = sorted(_rows(tw.command_effect, ["seq", "effect", "snapshot_cnt"]))
     assert got == sorted(m.effects)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_notifications_in_arrival_order(spark, data_root, name):
+    folder = f"{data_root}/{name}"
+    posts, cmds = load_inputs(folder)
+    m = model.run(posts, cmds, arrival_order=True)
+    tw = TagWatch.from_tables(spark, folder, arrival_order=True)
+    got = collections.Counter(_rows(tw.notifications, ["criterion", "kind", "seq", "ts", "subscribers", "cnt"]))
+    assert got == collections.Counter(m.notifications)
+    got_latest = {(s, c): n for s, c, n in _rows(tw.latest_stats, ["subscriber", "criterion", "cnt"])}
+    assert got_latest == m.latest
+    # Late rows do occur, so the two orders must actually differ somewhere.
+    if name == "sf0.01":
+        assert collections.Counter(m.notifications) != collections.Counter(model.run(posts, cmds).notifications)
+
+
+def test_arrival_times_small_blocks(spark):
+    from tagtally.operators.arrival import arrival_times
+
+    # Made-up rows: late times, ties and a copy, spread over blocks of 3.
+    rows = [(1, 10), (2, 5), (3, 12), (3, 12), (4, 11), (7, 3), (8, 20), (9, 1), (13, 2)]
+    df = spark.createDataFrame(rows, "seq long, t long")
+    got = dict(arrival_times(df, "seq", "t", None, 3).collect())
+    want, best = {}, None
+    for seq, t in sorted(set(rows)):
+        best = t if best is None else max(best, t)
+        want[seq] = best
+    assert got == want
