@@ -57,3 +57,43 @@ def invalid_commands(envelope: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .select("seq", "ts", "value", "reason")
     )
+
+
+# Commands with their fields in DuckDB SQL over a ``command_log`` view: split at
+# every comma; readable when at least three fields remain after trailing
+# empty fields are dropped.
+COMMAND_FIELDS_SQL = """
+WITH envelope AS (
+    SELECT DISTINCT
+        ("offset" * 65536 + "partition")::BIGINT AS seq,
+        "timestamp" AS ts,
+        decode("value") AS value
+    FROM command_log
+)
+SELECT
+    seq,
+    ts,
+    value,
+    CASE
+        WHEN value IS NULL THEN 'null'
+        WHEN len(string_split(regexp_replace(value, ',+\\z', ''), ',')) < 3 THEN 'too_few_fields'
+    END AS reason,
+    string_split(value, ',')[1] AS subscriber,
+    string_split(value, ',')[2] AS op,
+    string_split(value, ',')[3] AS criterion
+FROM envelope
+"""
+
+# Valid commands; only the exact op '-' unsubscribes.
+PARSE_COMMANDS_SQL = f"""
+SELECT seq, ts, subscriber, op, criterion, op <> '-' AS is_add
+FROM ({COMMAND_FIELDS_SQL}) AS c
+WHERE reason IS NULL
+"""
+
+# Quarantined commands with the reason they cannot be read.
+INVALID_COMMANDS_SQL = f"""
+SELECT seq, ts, value, reason
+FROM ({COMMAND_FIELDS_SQL}) AS c
+WHERE reason IS NOT NULL
+"""

@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtally.operators.commands import COMMAND_FIELDS_SQL
+from tagtally.operators.subscriptions import PAIR_HISTORY_SQL
+
 
 def _updates(intervals: DataFrame) -> DataFrame:
     return intervals.where(F.col("last_cnt") > F.col("start_cnt"))
@@ -181,3 +184,19 @@ def command_intake_summary(envelope_classes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("commands"),
         F.count_if(F.col("effective")).cast("bigint").alias("effective"),
     )
+
+
+# Commands per class with how many changed a subscription, in DuckDB SQL over
+# a ``command_log`` view.
+COMMAND_INTAKE_SUMMARY_SQL = f"""
+SELECT class, count(*)::BIGINT AS commands, count(*) FILTER (WHERE effective)::BIGINT AS effective
+FROM (
+    SELECT CASE WHEN is_add THEN 'subscribe' ELSE 'unsubscribe' END AS class, effective
+    FROM ({PAIR_HISTORY_SQL}) AS h
+    UNION ALL
+    SELECT 'invalid' AS class, false AS effective
+    FROM ({COMMAND_FIELDS_SQL}) AS c
+    WHERE reason IS NOT NULL
+) AS classes
+GROUP BY class
+"""

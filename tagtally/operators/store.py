@@ -106,3 +106,17 @@ def row_key_collisions(cells: DataFrame) -> DataFrame:
         .select("row_key", "qualifiers", F.size("qualifiers").cast("bigint").alias("n_cells"))
         .where(F.col("n_cells") >= 2)
     )
+
+
+# Stored cells with the count decoded, in DuckDB SQL over a ``stat_table``
+# view; a value that is not exactly 'Statistic{count=N}' with N fitting a
+# signed 64-bit integer decodes to null.
+READ_STAT_TABLE_SQL = """
+SELECT
+    row_key, family, qualifier,
+    CASE WHEN regexp_full_match(value, 'Statistic\\{count=-?[0-9]+\\}')
+         THEN TRY_CAST(regexp_extract(value, 'count=(-?[0-9]+)', 1) AS BIGINT)
+    END AS cnt,
+    cell_ts
+FROM stat_table
+"""

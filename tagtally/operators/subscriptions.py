@@ -87,25 +87,38 @@ def subscription_intervals(effective_with_cnt: DataFrame, totals: DataFrame) ->
     ).drop("_total")
 
 
-def active_pairs(intervals: DataFrame) -> DataFrame:
-    """Pairs whose last span is still open."""
-    return intervals.where(F.col("end_cnt").isNull()).select(*PAIR)
+def active_pairs(flagged: DataFrame) -> DataFrame:
+    """Pairs subscribed at the end, from commands flagged by ``flag_effective``.
+
+    A pair's effective commands alternate and start with a subscribe (a
+    carried pair counts as one), so the pair is open exactly when it has more
+    effective subscribes than unsubscribes.  That is an order-free sum, grouped
+    on the keys the flagging window already partitioned by.
+    """
+    balance = F.sum(F.when(F.col("is_add"), F.lit(1)).otherwise(F.lit(-1)))
+    return (
+        flagged.where(F.col("effective"))
+        .groupBy(*PAIR)
+        .agg(balance.alias("_open"))
+        .where(F.col("_open") > 0)
+        .select(*PAIR)
+    )
 
 
-def active_subscriptions(intervals: DataFrame) -> DataFrame:
+def active_subscriptions(flagged: DataFrame) -> DataFrame:
     """Each criterion's current subscribers, sorted by code point."""
     return (
-        active_pairs(intervals)
+        active_pairs(flagged)
         .groupBy("criterion")
         .agg(F.array_sort(F.collect_list("subscriber")).alias("subscribers"))
         .select("criterion", "subscribers", F.size("subscribers").cast("bigint").alias("n_subscribers"))
     )
 
 
-def subscriber_watchlists(intervals: DataFrame) -> DataFrame:
+def subscriber_watchlists(flagged: DataFrame) -> DataFrame:
     """Each subscriber's current criteria, sorted by code point."""
     return (
-        active_pairs(intervals)
+        active_pairs(flagged)
         .groupBy("subscriber")
         .agg(F.array_sort(F.collect_list("criterion")).alias("criteria"))
         .select("subscriber", "criteria", F.size("criteria").cast("bigint").alias("n_criteria"))
@@ -131,7 +144,7 @@ def command_effects(flagged_with_cnt: DataFrame) -> DataFrame:
     )
 
 
-def subscription_churn(flagged: DataFrame, intervals: DataFrame) -> DataFrame:
+def subscription_churn(flagged: DataFrame) -> DataFrame:
     """Per criterion: commands, effective ones, and subscriptions left open."""
     real = flagged.where(~F.col("carried"))
     per_criterion = real.groupBy("criterion").agg(
@@ -140,7 +153,7 @@ def subscription_churn(flagged: DataFrame, intervals: DataFrame) -> DataFrame:
         F.count_if(F.col("is_add") & F.col("effective")).alias("effective_subscribes"),
         F.count_if(~F.col("is_add") & F.col("effective")).alias("effective_unsubscribes"),
     )
-    open_now = active_pairs(intervals).groupBy("criterion").agg(F.count(F.lit(1)).alias("open_at_end"))
+    open_now = active_pairs(flagged).groupBy("criterion").agg(F.count(F.lit(1)).alias("open_at_end"))
     return per_criterion.join(open_now, "criterion", "left").select(
         "criterion",
         F.col("subscribes").cast("bigint"),
@@ -149,3 +162,62 @@ def subscription_churn(flagged: DataFrame, intervals: DataFrame) -> DataFrame:
         F.col("effective_unsubscribes").cast("bigint"),
         F.coalesce(F.col("open_at_end"), F.lit(0)).cast("bigint").alias("open_at_end"),
     )
+
+
+# Each valid command with the state of its (criterion, subscriber) pair
+# before it, in DuckDB SQL over a ``command_log`` view.  A command is
+# effective when it changes that state; the pair is active at the end when its
+# last command subscribes.
+PAIR_HISTORY_SQL = """
+WITH envelope AS (
+    SELECT DISTINCT
+        ("offset" * 65536 + "partition")::BIGINT AS seq,
+        "timestamp" AS ts,
+        decode("value") AS value
+    FROM command_log
+),
+parsed AS (
+    SELECT seq, ts,
+           string_split(value, ',')[1] AS subscriber,
+           string_split(value, ',')[2] <> '-' AS is_add,
+           string_split(value, ',')[3] AS criterion
+    FROM envelope
+    WHERE value IS NOT NULL
+      AND len(string_split(regexp_replace(value, ',+\\z', ''), ',')) >= 3
+)
+SELECT
+    criterion, subscriber, seq, ts, is_add,
+    is_add <> coalesce(lag(is_add) OVER pair, false) AS effective,
+    row_number() OVER (PARTITION BY criterion, subscriber ORDER BY ts DESC, seq DESC) = 1 AS is_last
+FROM parsed
+WINDOW pair AS (PARTITION BY criterion, subscriber ORDER BY ts, seq)
+"""
+
+# Each criterion's subscribers at the end, sorted by code point.
+ACTIVE_SUBSCRIPTIONS_SQL = f"""
+SELECT criterion, list_sort(list(subscriber)) AS subscribers, count(*)::BIGINT AS n_subscribers
+FROM ({PAIR_HISTORY_SQL}) AS h
+WHERE is_last AND is_add
+GROUP BY criterion
+"""
+
+# Each subscriber's criteria at the end, sorted by code point.
+SUBSCRIBER_WATCHLISTS_SQL = f"""
+SELECT subscriber, list_sort(list(criterion)) AS criteria, count(*)::BIGINT AS n_criteria
+FROM ({PAIR_HISTORY_SQL}) AS h
+WHERE is_last AND is_add
+GROUP BY subscriber
+"""
+
+# Per criterion: commands, effective commands and subscriptions open at the end.
+SUBSCRIPTION_CHURN_SQL = f"""
+SELECT
+    criterion,
+    count(*) FILTER (WHERE is_add)::BIGINT AS subscribes,
+    count(*) FILTER (WHERE NOT is_add)::BIGINT AS unsubscribes,
+    count(*) FILTER (WHERE is_add AND effective)::BIGINT AS effective_subscribes,
+    count(*) FILTER (WHERE NOT is_add AND effective)::BIGINT AS effective_unsubscribes,
+    count(*) FILTER (WHERE is_last AND is_add)::BIGINT AS open_at_end
+FROM ({PAIR_HISTORY_SQL}) AS h
+GROUP BY criterion
+"""

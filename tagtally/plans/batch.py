@@ -286,11 +286,11 @@ class TagWatch:
 
     @cached_property
     def active_subscriptions(self) -> DataFrame:
-        return sub_ops.active_subscriptions(self.intervals)
+        return sub_ops.active_subscriptions(self.flagged_commands)
 
     @cached_property
     def subscriber_watchlists(self) -> DataFrame:
-        return sub_ops.subscriber_watchlists(self.intervals)
+        return sub_ops.subscriber_watchlists(self.flagged_commands)
 
     @cached_property
     def command_effect(self) -> DataFrame:
@@ -298,7 +298,7 @@ class TagWatch:
 
     @cached_property
     def subscription_churn(self) -> DataFrame:
-        return sub_ops.subscription_churn(self.commands_with_counts, self.intervals)
+        return sub_ops.subscription_churn(self.flagged_commands)
 
     # ---- notifications --------------------------------------------------
 
@@ -363,7 +363,7 @@ class TagWatch:
 
     @cached_property
     def saved_subscribers(self) -> DataFrame:
-        return sub_ops.active_pairs(self.intervals)
+        return sub_ops.active_pairs(self.flagged_commands)
 
 
 def _time_slice(df: DataFrame, col: str, since, until, inclusive: bool) -> DataFrame:

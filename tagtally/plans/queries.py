@@ -230,9 +230,10 @@ def post_intake_summary(spark, folder):
 
 def command_intake_summary(spark, folder):
     tw = _tw(spark, folder)
-    classes = tw.command_effect.select(
+    # Effectiveness depends on the commands alone, so no post is read.
+    classes = tw.flagged_commands.where(~F.col("carried")).select(
         F.when(F.col("is_add"), F.lit("subscribe")).otherwise(F.lit("unsubscribe")).alias("class"),
-        F.col("effect").isin("subscribed", "unsubscribed").alias("effective"),
+        "effective",
     ).unionByName(tw.invalid_commands.select(F.lit("invalid").alias("class"), F.lit(False).alias("effective")))
     return reports.command_intake_summary(classes)
 

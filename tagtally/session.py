@@ -29,8 +29,10 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, as the cluster names it.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when the session
-    names none (a local run) is a fresh folder made and registered.
+    Reads ``spark.checkpoint.dir`` from the session.  Only a local session
+    that names none gets a fresh folder of its own; on a cluster a folder on
+    one machine would not survive the loss of that machine, so the setting is
+    required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -40,6 +42,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="tagtally-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

@@ -72,3 +72,14 @@ def command_envelope(records: DataFrame) -> DataFrame:
             F.decode(F.col("value"), "UTF-8").alias("value"),
         )
     )
+
+
+# The command envelope in DuckDB SQL over a ``command_log`` view: one row per
+# distinct record, seq packing the offset above 16 bits of partition number.
+COMMAND_SOURCE_SQL = """
+SELECT DISTINCT
+    ("offset" * 65536 + "partition")::BIGINT AS seq,
+    "timestamp" AS ts,
+    decode("value") AS value
+FROM command_log
+"""
