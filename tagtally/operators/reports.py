@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtally.functions.keys import loose_candidates, loose_key
 from tagtally.operators.commands import COMMAND_FIELDS_SQL
 from tagtally.operators.subscriptions import PAIR_HISTORY_SQL
 
@@ -128,6 +129,37 @@ def unwatched_criteria(counts: DataFrame, commands: DataFrame) -> DataFrame:
     return counts.join(named, "criterion", "left_anti").select("criterion", "cnt")
 
 
+def near_miss_criteria(counts: DataFrame, commands: DataFrame, active: DataFrame) -> DataFrame:
+    """Named criteria that no post matches exactly, with the counted keys they
+    match loosely (see ``tagtally.functions.keys``).
+
+    ``counts (criterion, cnt)``, ``commands`` (valid commands) and ``active
+    (criterion, subscriber)``.  One row per named criterion and candidate key;
+    ``n_subscribers`` is how many subscribers hold the named criterion now.
+    Both sides of the match are distinct keys, joined on their loose form.
+    """
+    named = commands.select("criterion").distinct().join(counts, "criterion", "left_anti")
+    wanted = named.select(
+        "criterion", F.explode(loose_candidates(loose_key(F.col("criterion")))).alias("_loose")
+    )
+    counted = counts.select(
+        F.col("criterion").alias("candidate"),
+        F.col("cnt").cast("bigint").alias("candidate_cnt"),
+        loose_key(F.col("criterion")).alias("_loose"),
+    )
+    holders = active.groupBy("criterion").agg(F.count(F.lit(1)).cast("bigint").alias("n_subscribers"))
+    return (
+        wanted.join(counted, "_loose")
+        .join(holders, "criterion", "left")
+        .select(
+            "criterion",
+            F.coalesce(F.col("n_subscribers"), F.lit(0)).cast("bigint").alias("n_subscribers"),
+            "candidate",
+            "candidate_cnt",
+        )
+    )
+
+
 def top_criteria(counts: DataFrame, k: int = 10) -> DataFrame:
     """Criteria ranked by count; ties at rank k are all kept.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tagtally.operators import posts as post_ops
 from tagtally.operators import reports
 from tagtally.operators import store as store_ops
+from tagtally.operators import subscriptions as sub_ops
 from tagtally.plans.batch import COMMANDS_TABLE, POSTS_TABLE, STORE_TABLE, TagWatch, table_path
 from tagtally.session import checkpoint_dir
 
@@ -206,6 +207,14 @@ def unwatched_criteria(spark, folder):
     return reports.unwatched_criteria(tw.criterion_counts, tw.parse_commands)
 
 
+def near_miss_criteria(spark, folder):
+    """Criteria subscribers named that only a loose comparison would match:
+    the usual reason a subscription stays at zero."""
+    tw = _tw(spark, folder)
+    active = sub_ops.active_pairs(tw.flagged_commands)
+    return reports.near_miss_criteria(tw.criterion_counts, tw.parse_commands, active)
+
+
 def top_criteria(spark, folder, k: int = 10):
     return reports.top_criteria(_tw(spark, folder).criterion_counts, k)
 
