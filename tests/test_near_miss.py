@@ -42,7 +42,7 @@ def test_loose_key_forms(spark):
     from tagtally.functions.keys import loose_candidates, loose_key
 
     # Made-up keys: decomposed accent, stray CR, upper case, missing prefix, null.
-    rows = [("#Café\r",), (" LumaFest",), ("@Zed",), (None,)]
+    rows = [("#Cafe\u0301\r",), (" LumaFest",), ("@Zed",), (None,)]
     df = spark.createDataFrame(rows, "k string")
     got = [r[0] for r in df.select(loose_candidates(loose_key(F.col("k")))).collect()]
     assert got[0] == ["#café"]
