@@ -50,6 +50,11 @@ def parse_commands(envelope: DataFrame, on_error: str = "drop") -> DataFrame:
     )
 
 
+def command_figures(envelope: DataFrame) -> DataFrame:
+    """Every command with whether it is invalid, from one pass."""
+    return classify_commands(envelope).select(F.col("reason").isNotNull().alias("invalid"))
+
+
 def invalid_commands(envelope: DataFrame) -> DataFrame:
     """Quarantine: commands that cannot be read as subscriber, op, criterion."""
     return (

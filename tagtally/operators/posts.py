@@ -10,7 +10,7 @@ partial aggregation already runs before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtally.functions.posts import entity_texts, malformed_reason, parse_post_json, post_kind
@@ -150,11 +150,26 @@ def mention_occurrences(messages: DataFrame) -> DataFrame:
     )
 
 
+def _size(arr) -> Column:
+    n = F.coalesce(F.size(arr), F.lit(0))
+    return F.when(n < 0, F.lit(0)).otherwise(n)
+
+
+def message_figures(messages: DataFrame) -> DataFrame:
+    """Per distinct message, from one parse: whether it is malformed and how
+    many hashtags and mentions it yields."""
+    return decode_posts(messages).select(
+        "seq",
+        F.col("reason").isNotNull().alias("malformed"),
+        _size("hashtags").cast("bigint").alias("n_hashtags"),
+        _size("mentions").cast("bigint").alias("n_mentions"),
+    ).distinct()
+
+
 def post_intake(messages: DataFrame) -> DataFrame:
     """Per distinct message: its intake kind and the occurrences it yields."""
     decoded = decode_posts(messages)
-    n = F.coalesce(F.size("criteria"), F.lit(0))
-    n = F.when(n < 0, F.lit(0)).otherwise(n)
+    n = _size("criteria")
     return decoded.select(
         "seq",
         post_kind(F.col("reason"), F.col("_is_delete"), F.col("_is_limit"), n).alias("kind"),

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtally.operators import commands as cmd_ops
 from tagtally.operators import posts as post_ops
 from tagtally.operators import reports
 from tagtally.operators import store as store_ops
@@ -277,18 +278,32 @@ def run_summary(spark, folder):
     def metric(name, df, expr):
         return df.agg(expr.cast("bigint").alias("v")).select(F.lit(name).alias("k"), "v")
 
+    def metrics(df, **exprs):
+        """Several figures from one aggregate over ``df``, as (k, v) rows."""
+        row = df.agg(*[e.cast("bigint").alias(k) for k, e in exprs.items()])
+        pairs = F.array(*[F.struct(F.lit(k).alias("k"), F.col(k).alias("v")) for k in exprs])
+        return row.select(F.inline(pairs))
+
     one = F.count(F.lit(1))
     cov = reports.coverage(tw.intervals)
     stale = reports.stale_stats(tw.latest_stats, tw.totals)
     spans = tw.intervals
+    # The posts are parsed once for the message figures; everything else
+    # reads the timeline the run numbers (and materialises) anyway.
     parts = [
-        metric("posts", tw.post_source.select("seq"), one),
-        metric("malformed", tw.malformed_posts, one),
-        metric("hashtag_occ", tw.hashtag_occurrences, one),
-        metric("mention_occ", tw.mention_occurrences, one),
-        metric("criteria", tw.criterion_counts, one),
-        metric("commands", tw.command_source.select("seq"), one),
-        metric("invalid", tw.invalid_commands, one),
+        metrics(
+            post_ops.message_figures(tw.posts),
+            posts=one,
+            malformed=F.count_if("malformed"),
+            hashtag_occ=F.coalesce(F.sum("n_hashtags"), F.lit(0)),
+            mention_occ=F.coalesce(F.sum("n_mentions"), F.lit(0)),
+        ),
+        metric("criteria", tw.totals, one),
+        metrics(
+            cmd_ops.command_figures(tw.command_env),
+            commands=one,
+            invalid=F.count_if("invalid"),
+        ),
         metric("snapshots", spans.where(~F.col("carried")), one),
         metric("open_subscriptions", spans.where(F.col("end_cnt").isNull() & ~F.col("carried")), one),
         metric("updates", cov, F.coalesce(F.sum("update_notifications"), F.lit(0))),
@@ -300,9 +315,12 @@ def run_summary(spark, folder):
                 F.lit(0),
             ),
         ),
-        metric("stat_rows", tw.latest_stats, one),
-        metric("stat_cnt_sum", tw.latest_stats, F.coalesce(F.sum("cnt"), F.lit(0))),
-        metric("stat_zero", tw.latest_stats, F.count_if(F.col("cnt") == 0)),
+        metrics(
+            tw.latest_stats,
+            stat_rows=one,
+            stat_cnt_sum=F.coalesce(F.sum("cnt"), F.lit(0)),
+            stat_zero=F.count_if(F.col("cnt") == 0),
+        ),
         metric("stat_frozen", stale, one),
     ]
     allm = reduce(DataFrame.unionByName, parts)

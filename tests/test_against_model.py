@@ -36,7 +36,9 @@ def load_inputs(folder):
 def case(request, spark, data_root):
     folder = f"{data_root}/{request.param}"
     posts, cmds = load_inputs(folder)
-    return TagWatch.from_tables(spark, folder), model.run(posts, cmds)
+    tw = TagWatch.from_tables(spark, folder)
+    tw.folder = folder
+    return tw, model.run(posts, cmds)
 
 
 def _rows(df, cols):
@@ -111,3 +113,33 @@ def test_arrival_times_small_blocks(spark):
         best = t if best is None else max(best, t)
         want[seq] = best
     assert got == want
+
+
+def test_run_summary(spark, data_root, case):
+    from tagtally.plans import queries as q
+
+    tw, m = case
+    posts, cmds = load_inputs(tw.folder)
+    row = q.run_summary(spark, tw.folder).first().asDict()
+    classified = [model.classify_post(v) for _, _, v in posts]
+    crits = [model.post_criteria(obj) for reason, obj in classified if reason is None]
+    parsed = [model.parse_command(v) for _, _, v in cmds]
+    counts = {c: n for c, n in m.counts.items() if n > 0}
+    want = {
+        "posts": len(posts),
+        "malformed": sum(1 for reason, _ in classified if reason is not None),
+        "hashtag_occ": sum(len(t) for t, _ in crits),
+        "mention_occ": sum(len(x) for _, x in crits),
+        "criteria": len(counts),
+        "commands": len(cmds),
+        "invalid": sum(1 for p in parsed if p is None),
+        "snapshots": sum(1 for n in m.notifications if n[1] == "snapshot"),
+        "open_subscriptions": sum(1 for iv in m.intervals if iv["end_seq"] is None),
+        "updates": sum(1 for n in m.notifications if n[1] == "update"),
+        "deliveries": sum(len(n[4]) for n in m.notifications),
+        "stat_rows": len(m.latest),
+        "stat_cnt_sum": sum(m.latest.values()),
+        "stat_zero": sum(1 for v in m.latest.values() if v == 0),
+        "stat_frozen": sum(1 for (s, c), v in m.latest.items() if v < counts.get(c, 0)),
+    }
+    assert row == want
