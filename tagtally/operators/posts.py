@@ -25,8 +25,11 @@ def decode_posts(messages: DataFrame) -> DataFrame:
     Columns: seq, ts, value, reason (null for a valid post), post_id,
     hashtags, mentions, criteria (hashtags then mentions, prefixed), kind.
     The JSON is decoded by one ``from_json`` per message; later filters only
-    read the derived columns.
+    read the derived columns.  Messages that are already decoded (they carry
+    ``reason``, see ``decoded_messages``) are returned unchanged.
     """
+    if "reason" in messages.columns:
+        return messages
     parsed = messages.select(
         "seq", "ts", "value", parse_post_json(F.col("value")).alias("j")
     )
@@ -57,6 +60,21 @@ def decode_posts(messages: DataFrame) -> DataFrame:
     return decoded.withColumn("criteria", criteria)
 
 
+DECODED_COLUMNS = [
+    "seq", "ts", "value", "reason", "post_id", "hashtags", "mentions", "_is_delete", "_is_limit", "criteria",
+]
+
+
+def decoded_messages(messages: DataFrame) -> DataFrame:
+    """Decoded messages in the narrow form worth materialising: the raw text
+    is kept only for malformed messages (the quarantine needs it), so the
+    result is about the size of the occurrences, not of the JSON."""
+    d = decode_posts(messages)
+    return d.select(
+        *[F.when(F.col("reason").isNotNull(), F.col("value")).alias("value") if c == "value" else c for c in DECODED_COLUMNS]
+    )
+
+
 def parse_posts(messages: DataFrame) -> DataFrame:
     """Each message as ``(seq, ts, post_id, hashtags, mentions, is_valid)``."""
     return (

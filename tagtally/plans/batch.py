@@ -58,6 +58,9 @@ class TagWatch:
         Checkpoint the numbered timeline once it is first needed (default),
         so results that read it several times do not redo the parse and the
         shuffle.
+    materialize_posts:
+        Decode the posts once and checkpoint the narrow decoded rows, for runs
+        that read the posts for several outputs (quarantine and timeline).
     arrival_order:
         Apply rows in the order a running job receives them (each source in
         its own order, a late row when the job reaches it) instead of in time
@@ -78,10 +81,12 @@ class TagWatch:
         on_error: str = "drop",
         materialize_timeline: bool = True,
         arrival_order: bool = False,
+        materialize_posts: bool = False,
     ):
         self.spark = spark
         self.materialize_timeline = materialize_timeline
         self.arrival_order = arrival_order
+        self.materialize_posts = materialize_posts
         self.posts = posts
         self.command_env = commands
         self.stored = stored
@@ -137,29 +142,38 @@ class TagWatch:
 
     # ---- posts ----------------------------------------------------------
 
+    @cached_property
+    def messages(self) -> DataFrame:
+        """The post messages every parsing step reads: the raw envelope, or
+        its decoded form written once when ``materialize_posts`` is set."""
+        if not self.materialize_posts:
+            return self.posts
+        checkpoint_dir(self.spark)
+        return post_ops.decoded_messages(self.posts).checkpoint()
+
     @cached_property
     def parse_posts(self) -> DataFrame:
-        return post_ops.parse_posts(self.posts)
+        return post_ops.parse_posts(self.messages)
 
     @cached_property
     def valid_posts(self) -> DataFrame:
-        return post_ops.valid_posts(self.posts)
+        return post_ops.valid_posts(self.messages)
 
     @cached_property
     def malformed_posts(self) -> DataFrame:
-        return post_ops.malformed_posts(self.posts)
+        return post_ops.malformed_posts(self.messages)
 
     @cached_property
     def hashtag_occurrences(self) -> DataFrame:
-        return post_ops.hashtag_occurrences(self.posts)
+        return post_ops.hashtag_occurrences(self.messages)
 
     @cached_property
     def mention_occurrences(self) -> DataFrame:
-        return post_ops.mention_occurrences(self.posts)
+        return post_ops.mention_occurrences(self.messages)
 
     @cached_property
     def criterion_occurrences(self) -> DataFrame:
-        return post_ops.criterion_occurrences(self.posts)
+        return post_ops.criterion_occurrences(self.messages)
 
     @cached_property
     def criterion_counts(self) -> DataFrame:
@@ -190,7 +204,7 @@ class TagWatch:
 
     @cached_property
     def timeline_rows(self) -> DataFrame:
-        occurrences = post_ops.raw_occurrences(self.posts)
+        occurrences = post_ops.raw_occurrences(self.messages)
         if self.arrival_order:
             occurrences = occurrences.join(arr_ops.post_arrival(self.posts), "seq")
         occ = tl_ops.occurrence_rows(occurrences)

@@ -273,7 +273,7 @@ def run_summary(spark, folder):
     Each figure is a one-row aggregate tagged with its name; the figures are
     unioned and folded into a single row, so no join is needed.
     """
-    tw = _tw(spark, folder)
+    tw = _tw(spark, folder, materialize_posts=True)
 
     def metric(name, df, expr):
         return df.agg(expr.cast("bigint").alias("v")).select(F.lit(name).alias("k"), "v")
@@ -292,7 +292,7 @@ def run_summary(spark, folder):
     # reads the timeline the run numbers (and materialises) anyway.
     parts = [
         metrics(
-            post_ops.message_figures(tw.posts),
+            post_ops.message_figures(tw.messages),
             posts=one,
             malformed=F.count_if("malformed"),
             hashtag_occ=F.coalesce(F.sum("n_hashtags"), F.lit(0)),
