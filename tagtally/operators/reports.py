@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tagtally.functions.keys import loose_candidates, loose_key
 from tagtally.operators.commands import COMMAND_FIELDS_SQL
 from tagtally.operators.subscriptions import PAIR_HISTORY_SQL
+from tagtally.session import checkpoint_dir
 
 
 def _updates(intervals: DataFrame) -> DataFrame:
@@ -136,15 +137,25 @@ def near_miss_criteria(counts: DataFrame, commands: DataFrame, active: DataFrame
     ``counts (criterion, cnt)``, ``commands`` (valid commands) and ``active
     (criterion, subscriber)``.  One row per named criterion and candidate key;
     ``n_subscribers`` is how many subscribers hold the named criterion now.
-    Both sides of the match are distinct keys, joined on their loose form.
+
+    Counted and named keys are first merged into one table of distinct keys
+    and written once to the checkpoint folder (it is as small as the key
+    vocabulary), so the posts behind ``counts`` are parsed once; both sides of
+    the loose match are filters of that table.
     """
-    named = commands.select("criterion").distinct().join(counts, "criterion", "left_anti")
-    wanted = named.select(
+    keys = counts.select("criterion", F.col("cnt").cast("bigint").alias("cnt"), F.lit(False).alias("named"))
+    keys = keys.unionByName(
+        commands.select("criterion", F.lit(None).cast("bigint").alias("cnt"), F.lit(True).alias("named"))
+    )
+    per_key = keys.groupBy("criterion").agg(F.max("cnt").alias("cnt"), F.max("named").alias("named"))
+    checkpoint_dir(per_key.sparkSession)
+    per_key = per_key.checkpoint()
+    wanted = per_key.where(F.col("named") & F.col("cnt").isNull()).select(
         "criterion", F.explode(loose_candidates(loose_key(F.col("criterion")))).alias("_loose")
     )
-    counted = counts.select(
+    counted = per_key.where(F.col("cnt").isNotNull()).select(
         F.col("criterion").alias("candidate"),
-        F.col("cnt").cast("bigint").alias("candidate_cnt"),
+        F.col("cnt").alias("candidate_cnt"),
         loose_key(F.col("criterion")).alias("_loose"),
     )
     holders = active.groupBy("criterion").agg(F.count(F.lit(1)).cast("bigint").alias("n_subscribers"))
