@@ -181,6 +181,10 @@ def top_criteria(counts: DataFrame, k: int = 10) -> DataFrame:
     """
     if k < 1:
         raise ValueError("k must be a positive integer")
+    # Read twice (histogram and join), so written once: it is one row per
+    # key, and the posts behind it are then parsed once.
+    checkpoint_dir(counts.sparkSession)
+    counts = counts.checkpoint()
     histogram = counts.groupBy("cnt").agg(F.count(F.lit(1)).alias("n"))
     top_values = histogram.orderBy(F.col("cnt").desc()).limit(k)
     w = Window.orderBy(F.col("cnt").desc()).rowsBetween(Window.unboundedPreceding, -1)

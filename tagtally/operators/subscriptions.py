@@ -145,22 +145,41 @@ def command_effects(flagged_with_cnt: DataFrame) -> DataFrame:
 
 
 def subscription_churn(flagged: DataFrame) -> DataFrame:
-    """Per criterion: commands, effective ones, and subscriptions left open."""
-    real = flagged.where(~F.col("carried"))
-    per_criterion = real.groupBy("criterion").agg(
-        F.count_if(F.col("is_add")).alias("subscribes"),
-        F.count_if(~F.col("is_add")).alias("unsubscribes"),
-        F.count_if(F.col("is_add") & F.col("effective")).alias("effective_subscribes"),
-        F.count_if(~F.col("is_add") & F.col("effective")).alias("effective_unsubscribes"),
+    """Per criterion: commands, effective ones, and subscriptions left open.
+
+    Figures are first summed per pair (the keys the flagging window already
+    partitioned by, so no shuffle), then per criterion with partial
+    aggregation; the commands are read once.
+    """
+    real = ~F.col("carried")
+    add, eff = F.col("is_add"), F.col("effective")
+    per_pair = flagged.groupBy(*PAIR).agg(
+        F.count_if(real & add).alias("subscribes"),
+        F.count_if(real & ~add).alias("unsubscribes"),
+        F.count_if(real & add & eff).alias("effective_subscribes"),
+        F.count_if(real & ~add & eff).alias("effective_unsubscribes"),
+        F.count_if(real).alias("_commands"),
+        F.sum(F.when(eff, F.when(add, F.lit(1)).otherwise(F.lit(-1))).otherwise(F.lit(0))).alias("_open"),
     )
-    open_now = active_pairs(flagged).groupBy("criterion").agg(F.count(F.lit(1)).alias("open_at_end"))
-    return per_criterion.join(open_now, "criterion", "left").select(
-        "criterion",
-        F.col("subscribes").cast("bigint"),
-        F.col("unsubscribes").cast("bigint"),
-        F.col("effective_subscribes").cast("bigint"),
-        F.col("effective_unsubscribes").cast("bigint"),
-        F.coalesce(F.col("open_at_end"), F.lit(0)).cast("bigint").alias("open_at_end"),
+    return (
+        per_pair.groupBy("criterion")
+        .agg(
+            F.sum("subscribes").alias("subscribes"),
+            F.sum("unsubscribes").alias("unsubscribes"),
+            F.sum("effective_subscribes").alias("effective_subscribes"),
+            F.sum("effective_unsubscribes").alias("effective_unsubscribes"),
+            F.count_if(F.col("_open") > 0).alias("open_at_end"),
+            F.sum("_commands").alias("_commands"),
+        )
+        .where(F.col("_commands") > 0)
+        .select(
+            "criterion",
+            F.col("subscribes").cast("bigint"),
+            F.col("unsubscribes").cast("bigint"),
+            F.col("effective_subscribes").cast("bigint"),
+            F.col("effective_unsubscribes").cast("bigint"),
+            F.col("open_at_end").cast("bigint"),
+        )
     )
 
 
