@@ -1,10 +1,12 @@
 """Reports and store results against brute-force passes over the model."""
 
 import collections
+import datetime as dt
 import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tagtally.plans import queries as q
 from tests import model
@@ -133,3 +135,60 @@ def test_row_key_collisions(spark, run):
     )
     got = q.row_key_collisions(spark, run.folder).select("row_key", "qualifiers", "n_cells")
     assert _set(got) == want
+
+
+@pytest.mark.parametrize("fraction", [0.25, 0.5, 1.0])
+def test_as_of(spark, run, fraction):
+    posts, cmds = load_inputs(run.folder)
+    lo = min(ts for _, ts, _ in posts)
+    hi = max(ts for _, ts, _ in posts + cmds)
+    cut_us = lo + int((hi - lo) * fraction)
+    cut = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=cut_us)
+    early = model.run([p for p in posts if p[1] <= cut_us], [c for c in cmds if c[1] <= cut_us])
+    got_counts = _set(q.criterion_counts_as_of(spark, run.folder, cut))
+    assert got_counts == collections.Counter((c, n) for c, n in early.counts.items() if n > 0)
+    got_latest = _set(q.latest_stats_as_of(spark, run.folder, cut).select("subscriber", "criterion", "cnt"))
+    assert got_latest == collections.Counter((s, c, n) for (s, c), n in early.latest.items())
+
+
+def test_running_counts(spark, run):
+    posts, _ = load_inputs(run.folder)
+    occ = []
+    for seq, ts, value in posts:
+        reason, obj = model.classify_post(value)
+        if reason is None:
+            tags, ments = model.post_criteria(obj)
+            for pos, key in enumerate(["#" + t for t in tags] + ["@" + x for x in ments]):
+                occ.append((ts, seq, pos, key))
+    occ.sort()
+    seen = collections.Counter()
+    want = collections.Counter()
+    for ts, seq, pos, key in occ:
+        seen[key] += 1
+        want[(seq, ts, pos, key, seen[key])] += 1
+    df = q.running_counts(spark, run.folder)
+    got = _set(df.select("seq", F.unix_micros("ts"), "pos", "criterion", "cnt"))
+    assert got == want
+
+
+def test_post_intake_summary(spark, run):
+    posts, _ = load_inputs(run.folder)
+    want = collections.Counter()
+    occ = collections.Counter()
+    for _, _, value in posts:
+        reason, obj = model.classify_post(value)
+        if reason is not None:
+            kind, n = reason, 0
+        else:
+            tags, ments = model.post_criteria(obj)
+            n = len(tags) + len(ments)
+            if "delete" in obj:
+                kind = "delete"
+            elif "limit" in obj:
+                kind = "limit"
+            else:
+                kind = "with_criteria" if n else "no_criteria"
+        want[kind] += 1
+        occ[kind] += n
+    got = {r.kind: (r.messages, r.occurrences) for r in q.post_intake_summary(spark, run.folder).collect()}
+    assert got == {k: (want[k], occ[k]) for k in want}
