@@ -157,10 +157,22 @@ def row_key_collisions(spark, folder):
 
 
 def upsert_sink(spark, folder):
-    """The store after upserting every delivery's cell (last value per cell)."""
+    """Write each subscriber's latest delivered count into the keyed store and
+    read the store back.
+
+    The store is a folder holding the prior cells plus one overwrite-only
+    folder per write, so writing the same cells again changes nothing and no
+    cell is ever deleted.  The cells come from ``latest_stats`` (span
+    arithmetic), which equals reducing every delivery to its pair's last one
+    without materialising the fan-out.
+    """
+    from tagtally.streaming import sinks
+
     tw = _tw(spark, folder)
-    written = store_ops.cells_of(store_ops.latest_from_deliveries(tw.deliveries))
-    return store_ops.merge_cells(tw.stored, written)
+    store = work_folder(spark, "upsert_sink")
+    sinks.init_store(spark, store, tw.stored)
+    sinks.batch_writer(store, sinks.store_updates)(tw.latest_stats, 0)
+    return sinks.read_store(spark, store)
 
 
 # ---- point-in-time -------------------------------------------------------------
