@@ -192,3 +192,69 @@ def test_post_intake_summary(spark, run):
         occ[kind] += n
     got = {r.kind: (r.messages, r.occurrences) for r in q.post_intake_summary(spark, run.folder).collect()}
     assert got == {k: (want[k], occ[k]) for k in want}
+
+
+def _post_rows(folder):
+    posts, _ = load_inputs(folder)
+    out = []
+    for seq, ts, value in posts:
+        reason, obj = model.classify_post(value)
+        tags, ments = model.post_criteria(obj) if reason is None else (None, None)
+        out.append((seq, ts, value, reason, tags, ments))
+    return out
+
+
+def test_parse_and_malformed_posts(spark, run):
+    rows = _post_rows(run.folder)
+    want = collections.Counter(
+        (seq, r is None, tuple(t) if t is not None else None, tuple(m) if m is not None else None)
+        for seq, _, _, r, t, m in rows
+    )
+    got = _set(q.parse_posts(spark, run.folder).select("seq", "is_valid", "hashtags", "mentions"))
+    assert got == want
+    bad = collections.Counter((seq, value, r) for seq, _, value, r, _, _ in rows if r is not None)
+    assert _set(q.malformed_posts(spark, run.folder).select("seq", "value", "reason")) == bad
+
+
+def test_criterion_occurrences(spark, run):
+    want = collections.Counter()
+    for seq, _, _, r, tags, ments in _post_rows(run.folder):
+        if r is None:
+            for pos, key in enumerate(["#" + t for t in tags] + ["@" + x for x in ments]):
+                want[(seq, pos, key)] += 1
+    got = _set(q.criterion_occurrences(spark, run.folder).select("seq", "pos", "criterion"))
+    assert got == want
+    tags = _set(q.hashtag_occurrences(spark, run.folder).select("seq", "pos", "criterion"))
+    ments = _set(q.mention_occurrences(spark, run.folder).select("seq", "pos", "criterion"))
+    assert tags + ments == want
+    assert all(c.startswith("#") for _, _, c in tags) and all(c.startswith("@") for _, _, c in ments)
+
+
+def test_keyed_timeline_steps(spark, run):
+    posts, cmds = load_inputs(run.folder)
+    rows = []
+    for seq, ts, _, r, tags, ments in _post_rows(run.folder):
+        if r is None:
+            for pos, key in enumerate(["#" + t for t in tags] + ["@" + x for x in ments]):
+                rows.append((key, ts, 1, seq, pos))
+    for seq, ts, value in cmds:
+        p = model.parse_command(value)
+        if p is not None:
+            rows.append((p[2], ts, 0, seq, 0))
+    rows.sort()
+    step = collections.Counter()
+    want = collections.Counter()
+    for key, ts, side, seq, pos in rows:
+        step[key] += 1
+        want[(key, side, seq, pos, step[key])] += 1
+    got = _set(q.keyed_timeline(spark, run.folder).select("criterion", "side", "seq", "pos", "step"))
+    assert got == want
+
+
+def test_stat_cells(spark, run):
+    want = collections.Counter()
+    for crit, kind, seq, _, subs, n in run.notifications:
+        for s in subs:
+            want[(crit, kind, seq, n, s, s + crit, "stats", crit, f"Statistic{{count={n}}}")] += 1
+    cols = ["criterion", "kind", "seq", "cnt", "subscriber", "row_key", "family", "qualifier", "value"]
+    assert _set(q.stat_cells(spark, run.folder).select(*cols)) == want
