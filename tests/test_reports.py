@@ -258,3 +258,32 @@ def test_stat_cells(spark, run):
             want[(crit, kind, seq, n, s, s + crit, "stats", crit, f"Statistic{{count={n}}}")] += 1
     cols = ["criterion", "kind", "seq", "cnt", "subscriber", "row_key", "family", "qualifier", "value"]
     assert _set(q.stat_cells(spark, run.folder).select(*cols)) == want
+
+
+def test_redelivered_posts(spark, run):
+    posts, _ = load_inputs(run.folder)
+    by_id = collections.defaultdict(list)
+    for seq, ts, value in posts:
+        reason, obj = model.classify_post(value)
+        if reason is None and obj.get("id") is not None:
+            tags, ments = model.post_criteria(obj)
+            pid = obj["id"] if isinstance(obj["id"], str) else model._text(obj["id"])
+            by_id[pid].append((ts, seq, len(tags) + len(ments)))
+    want = collections.Counter()
+    for pid, msgs in by_id.items():
+        if len(msgs) > 1:
+            msgs.sort()
+            want[(pid, len(msgs), msgs[0][1], msgs[0][0], sum(n for _, _, n in msgs[1:]))] += 1
+    got = q.redelivered_posts(spark, run.folder).select(
+        "post_id", "messages", "first_seq", F.unix_micros("first_ts"), "extra_occurrences"
+    )
+    assert _set(got) == want
+
+
+def test_zero_count_subscriptions(spark, run):
+    open_pairs = {(iv["subscriber"], iv["criterion"]) for iv in run.intervals if iv["end_seq"] is None}
+    want = collections.Counter(
+        (s, c, (s, c) in open_pairs, run.totals.get(c, 0)) for (s, c), n in run.latest.items() if n == 0
+    )
+    got = q.zero_count_subscriptions(spark, run.folder).select("subscriber", "criterion", "is_active", "total_cnt")
+    assert _set(got) == want
