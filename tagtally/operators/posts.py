@@ -117,7 +117,7 @@ def _explode(decoded: DataFrame, keys, *carry) -> DataFrame:
     The outer form plus a filter on the generated position is used on
     purpose: for a plain ``posexplode`` the optimizer infers a
     ``size(keys) > 0`` filter and pushes it below the projection, which would
-    decode every message's JSON once more per reference.  A filter on the
+    decode every message's JSON once more per use.  A filter on the
     generated column cannot move below the generator, so each message is
     decoded exactly once.
     """

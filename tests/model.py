@@ -1,5 +1,5 @@
 """A plain-Python, one-row-at-a-time model of the service, used as the
-brute-force reference in tests.
+brute-force oracle in tests.
 
 It applies every rule literally: rows sorted into one apply order, a count and
 a subscriber set per criterion, a snapshot on each effective subscribe and an
