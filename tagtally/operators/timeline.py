@@ -106,17 +106,21 @@ def number_within_buckets(rows: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_
 
 
 def add_bucket_offsets(
-    within: DataFrame, initial_counts: DataFrame | None = None
+    within: DataFrame, initial_counts: DataFrame | None = None, persist=None
 ) -> tuple[DataFrame, DataFrame]:
     """Second level: add the rows and occurrences of all earlier buckets.
 
     The per-bucket totals are a small table (one row per criterion and
     bucket, combined map-side); their running sums are joined back on
-    ``(criterion, bucket)``.  Returns ``(numbered, totals)``.
+    ``(criterion, bucket)``.  ``persist``, when given, is applied to that
+    table (it feeds both the offsets and the totals).  Returns ``(numbered,
+    totals)``.
     """
     per_bucket = within.groupBy("criterion", "bucket").agg(
         F.max("step_in").alias("n_rows"), F.max("occ_in").alias("n_occ")
     )
+    if persist is not None:
+        per_bucket = persist(per_bucket)
     before = Window.partitionBy("criterion").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
         "criterion",

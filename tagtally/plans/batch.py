@@ -8,6 +8,7 @@ exchanges.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,6 +123,17 @@ class TagWatch:
         stored = read_stat_table(spark, table_path(folder, STORE_TABLE))
         return cls(spark, posts, command_envelope(records), stored, **kwargs)
 
+    def _write(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+        """Write ``df`` as Parquet under the shared checkpoint folder and read
+        it back: later reads prune columns and, with ``partition_by``, skip
+        whole partitions, which a ``checkpoint()`` cannot."""
+        path = f"{checkpoint_dir(self.spark).rstrip('/')}/tagtally/{name}-{uuid.uuid4().hex}"
+        writer = df.write.mode("error")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def materialize(self, *names: str) -> "TagWatch":
         """Checkpoint the named results to the shared checkpoint folder, so
         later results read them instead of recomputing their lineage."""
@@ -148,8 +160,7 @@ class TagWatch:
         its decoded form written once when ``materialize_posts`` is set."""
         if not self.materialize_posts:
             return self.posts
-        checkpoint_dir(self.spark)
-        return post_ops.decoded_messages(self.posts).checkpoint()
+        return self._write(post_ops.decoded_messages(self.posts), "messages")
 
     @cached_property
     def parse_posts(self) -> DataFrame:
@@ -216,19 +227,21 @@ class TagWatch:
         """First-level numbering of the timeline, written once.
 
         Every later result reads these rows, several of them more than once;
-        checkpointing them to the shared checkpoint folder means the posts are
+        writing them to the shared checkpoint folder means the posts are
         scanned, parsed and shuffled once per run, and a lost executor never
-        forces that work again.
+        forces that work again.  They are written as Parquet split by
+        ``side``: results about commands read only the small command part,
+        and every read prunes the columns it does not need.
         """
         within = tl_ops.number_within_buckets(self.timeline_rows, self.bucket_seconds)
         if not self.materialize_timeline:
             return within
-        checkpoint_dir(self.spark)
-        return within.checkpoint()
+        return self._write(within, "timeline", partition_by="side")
 
     @cached_property
     def _numbering(self) -> tuple[DataFrame, DataFrame]:
-        return tl_ops.add_bucket_offsets(self.numbered_within_buckets, self.initial_counts)
+        persist = (lambda df: self._write(df, "buckets")) if self.materialize_timeline else None
+        return tl_ops.add_bucket_offsets(self.numbered_within_buckets, self.initial_counts, persist)
 
     @cached_property
     def numbered(self) -> DataFrame:
