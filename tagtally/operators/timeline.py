@@ -24,7 +24,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_SECONDS = 300
+# Bucket width.  The largest window group is the hottest criterion's rows in
+# one bucket, i.e. its peak rate times the width: a tag in a third of 10^11
+# posts over three days gives about 4 million rows per 30-second bucket, a
+# sort one task handles.  Narrower buckets only grow the per-bucket totals
+# table, which holds at most one row per occurrence.
+DEFAULT_BUCKET_SECONDS = 30
 
 APPLY_ORDER = ["ots", "side", "seq", "pos"]
 TIMELINE_COLUMNS = ["criterion", "ots", "ts", "side", "seq", "pos", "subscriber", "is_add", "effective"]
