@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tagtally.functions.keys import loose_candidates, loose_key
 from tagtally.operators.commands import COMMAND_FIELDS_SQL
-from tagtally.operators.subscriptions import PAIR_HISTORY_SQL
+from tagtally.functions.commands import is_add
+from tagtally.operators.subscriptions import PAIR_HISTORY_SQL, state_change
 from tagtally.session import checkpoint_dir
 
 
@@ -225,6 +226,23 @@ def post_intake_summary(intake: DataFrame) -> DataFrame:
     )
 
 
+def command_classes(classified: DataFrame) -> DataFrame:
+    """Every command (from ``classify_commands``) with its class and whether
+    it changed its pair's state, in one pass over the commands.
+
+    Valid commands are ordered within their (criterion, subscriber) pair; an
+    invalid command forms a group of its own (keyed by its ``seq``), so
+    invalid rows never gather in one task.
+    """
+    invalid = F.col("reason").isNotNull()
+    add = is_add(F.col("op"))
+    order = Window.partitionBy("criterion", "subscriber", F.when(invalid, F.col("seq"))).orderBy("ts", "seq")
+    return classified.select(
+        F.when(invalid, F.lit("invalid")).when(add, F.lit("subscribe")).otherwise(F.lit("unsubscribe")).alias("class"),
+        (~invalid & state_change(add, order)).alias("effective"),
+    )
+
+
 def command_intake_summary(envelope_classes: DataFrame) -> DataFrame:
     """``envelope_classes``: one row per command with ``class`` and ``effective``."""
     return envelope_classes.groupBy("class").agg(

@@ -10,7 +10,7 @@ two numbers instead of a join over time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PAIR = ["criterion", "subscriber"]
@@ -23,6 +23,12 @@ def pair_order() -> Window:
     )
 
 
+def state_change(is_add: Column, order: Window) -> Column:
+    """Whether a command changes its pair's state: a subscribe after nothing
+    or an unsubscribe, an unsubscribe after a subscribe."""
+    return is_add != F.coalesce(F.lag(is_add).over(order), F.lit(False))
+
+
 def with_ordering_time(commands: DataFrame) -> DataFrame:
     return commands if "ots" in commands.columns else commands.withColumn("ots", F.col("ts"))
 
@@ -51,8 +57,7 @@ def flag_effective(commands: DataFrame, carried: DataFrame | None = None) -> Dat
                 F.lit(True).alias("carried"),
             )
         )
-    prev = F.lag("is_add").over(pair_order())
-    return cmds.withColumn("effective", F.col("is_add") != F.coalesce(prev, F.lit(False)))
+    return cmds.withColumn("effective", state_change(F.col("is_add"), pair_order()))
 
 
 def subscription_intervals(effective_with_cnt: DataFrame, totals: DataFrame) -> DataFrame:

@@ -252,11 +252,7 @@ def post_intake_summary(spark, folder):
 
 def command_intake_summary(spark, folder):
     tw = _tw(spark, folder)
-    # Effectiveness depends on the commands alone, so no post is read.
-    classes = tw.flagged_commands.where(~F.col("carried")).select(
-        F.when(F.col("is_add"), F.lit("subscribe")).otherwise(F.lit("unsubscribe")).alias("class"),
-        "effective",
-    ).unionByName(tw.invalid_commands.select(F.lit("invalid").alias("class"), F.lit(False).alias("effective")))
+    classes = reports.command_classes(cmd_ops.classify_commands(tw.command_env))
     return reports.command_intake_summary(classes)
 
 
