@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tagtally.operators import commands as cmd_ops
 from tagtally.operators import posts as post_ops
 from tagtally.operators import reports
-from tagtally.operators import store as store_ops
 from tagtally.operators import subscriptions as sub_ops
 from tagtally.plans.batch import COMMANDS_TABLE, POSTS_TABLE, STORE_TABLE, TagWatch, table_path
 from tagtally.session import checkpoint_dir
