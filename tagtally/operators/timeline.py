@@ -6,17 +6,21 @@ sequence number and position.  Every count in the library is a position in
 this order.
 
 Numbering a criterion's rows is a running count.  A plain window partitioned
-by criterion would put a hot criterion (one tag in a tenth of all posts) into
-a single task, so numbering is done in two levels:
-
-1. rows are cut into ``(criterion, time bucket)`` groups, each numbered by a
-   window whose size is bounded by the bucket width, not by the criterion;
-2. per-bucket totals (a small table) are accumulated over the buckets of each
-   criterion and added back.
-
-Exact copies of an occurrence (a message landed twice) fall into the same
-``(criterion, bucket)`` group and are dropped there, so de-duplication needs
-no shuffle of its own.
+by criterion would put a hot criterion (one tag in a third of all posts) into
+a single task, and so would a window per criterion and time bucket during a
+burst.  Numbering is therefore done in two levels:
+
+1. the rows, sorted by ``(criterion, apply order)``, are cut into contiguous
+   ranges of similar size (Spark samples the keys and range-partitions them);
+   a range is a bucket, and each ``(criterion, bucket)`` group, never larger
+   than one range, is numbered by a window;
+2. per-bucket totals (a small table: about one row per criterion and range
+   it touches) are accumulated over the buckets of each criterion and added
+   back.
+
+Exact copies of an occurrence (a message landed twice) are removed first by a
+hash ``distinct`` whose partial aggregation runs before its shuffle, so even a
+group of copies holding a third of all rows collapses where it is read.
 """
 
 from __future__ import annotations
@@ -24,12 +28,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bucket width.  The largest window group is the hottest criterion's rows in
-# one bucket, i.e. its peak rate times the width: a tag in a third of 10^11
-# posts over three days gives about 4 million rows per 30-second bucket, a
-# sort one task handles.  Narrower buckets only grow the per-bucket totals
-# table, which holds at most one row per occurrence.
-DEFAULT_BUCKET_SECONDS = 30
 
 APPLY_ORDER = ["ots", "side", "seq", "pos"]
 TIMELINE_COLUMNS = ["criterion", "ots", "ts", "side", "seq", "pos", "subscriber", "is_add", "effective"]
@@ -68,41 +66,26 @@ def command_rows(commands: DataFrame) -> DataFrame:
     )
 
 
-def bucket_of(ots, bucket_seconds: int):
-    """The time bucket of a row.
-
-    Declared non-null (times are never null), so joins on it infer no
-    ``isnotnull`` filter: such a filter would be pushed into one copy of the
-    timeline only and stop Spark from reusing the timeline's exchange.
-    """
-    width = F.lit(int(bucket_seconds) * 1_000_000)
-    return F.coalesce(F.floor(F.unix_micros(ots) / width).cast("bigint"), F.lit(0).cast("bigint"))
-
-
-def bucket_rows(rows: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Timeline rows clustered by ``(criterion, bucket)``, copies removed.
+def number_within_buckets(rows: DataFrame, ranges: int | None = None) -> DataFrame:
+    """First level: de-duplicate, cut into ranges and number rows per bucket.
 
-    One shuffle on ``(criterion, bucket)`` serves the de-duplication, the
-    numbering window and the per-bucket totals: each only needs rows
-    clustered by a superset of those keys.
+    Adds ``bucket`` (the index of the row's range; ranges follow the order),
+    ``step_in`` (place inside the criterion's part of the bucket) and
+    ``occ_in`` (occurrences up to the row there).  ``ranges`` defaults to the
+    session's shuffle partitions.  The bucket comes from the range
+    partitioning, so this result must be computed once and materialised
+    before it is read more than once.
     """
-    # A timeline row always has a criterion and a time; declaring the keys
-    # non-null keeps joins from inferring filters on them.
+    # A timeline row always has a criterion; declaring it non-null keeps joins
+    # from inferring filters on it.
     cols = [F.coalesce(F.col("criterion"), F.lit("")).alias("criterion")] + TIMELINE_COLUMNS[1:]
-    bucketed = rows.select(*cols, bucket_of(F.col("ots"), bucket_seconds).alias("bucket"))
-    return bucketed.repartition("criterion", "bucket").distinct()
-
-
-def number_within_buckets(rows: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """First level: de-duplicate and number rows inside each bucket.
-
-    Adds ``bucket``, ``step_in`` (place inside the bucket) and ``occ_in``
-    (occurrences up to the row inside the bucket).  This is the one step that
-    shuffles every occurrence; its result is what a job materialises.
-    """
-    distinct = bucket_rows(rows, bucket_seconds)
+    distinct = rows.select(*cols).distinct()
+    n = int(ranges or rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = distinct.repartitionByRange(n, "criterion", *APPLY_ORDER).withColumn(
+        "bucket", F.spark_partition_id().cast("bigint")
+    )
     w = Window.partitionBy("criterion", "bucket").orderBy(*APPLY_ORDER)
-    return distinct.select(
+    return ranged.select(
         *TIMELINE_COLUMNS,
         "bucket",
         F.row_number().over(w).alias("step_in"),
@@ -157,23 +140,6 @@ def add_bucket_offsets(
     return numbered, totals.select("criterion", F.col("cnt").cast("bigint").alias("cnt"))
 
 
-def number_timeline(
-    rows: DataFrame,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    initial_counts: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Number every row of each criterion in apply order.
-
-    Returns ``(numbered, totals)``.  ``numbered`` adds ``step`` (1-based place
-    among all rows of the criterion) and ``cnt`` (occurrences up to and
-    including the row; for a command, the occurrences before it).
-    ``totals (criterion, cnt)`` is each criterion's count at the end.
-    ``initial_counts (criterion, cnt)`` resumes counting from an earlier run.
-    Exact copies of a row are removed.
-    """
-    return add_bucket_offsets(number_within_buckets(rows, bucket_seconds), initial_counts)
-
-
 def running_counts(numbered: DataFrame) -> DataFrame:
     """Each occurrence with the criterion's count right after it."""
     return numbered.where(F.col("side") == 1).select("seq", "ts", "pos", "criterion", "cnt")

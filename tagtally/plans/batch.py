@@ -46,8 +46,9 @@ class TagWatch:
         Command envelope ``(seq, ts, value)``.
     stored:
         The store's cells before the run (optional).
-    bucket_seconds:
-        Time bucket for the two-level numbering of the timeline.
+    ranges:
+        Number of order ranges for the two-level numbering of the timeline
+        (default: the session's shuffle partitions).
     block_size:
         Count block for the update fan-out join.
     initial_counts, initial_subscribers:
@@ -55,10 +56,6 @@ class TagWatch:
         ``(criterion, subscriber)``, to resume from.
     on_error:
         ``'drop'`` quarantines invalid commands, ``'fail'`` fails the job.
-    materialize_timeline:
-        Checkpoint the numbered timeline once it is first needed (default),
-        so results that read it several times do not redo the parse and the
-        shuffle.
     materialize_posts:
         Decode the posts once and checkpoint the narrow decoded rows, for runs
         that read the posts for several outputs (quarantine and timeline).
@@ -75,23 +72,21 @@ class TagWatch:
         commands: DataFrame,
         stored: DataFrame | None = None,
         *,
-        bucket_seconds: int = tl_ops.DEFAULT_BUCKET_SECONDS,
+        ranges: int | None = None,
         block_size: int = notif_ops.DEFAULT_BLOCK_SIZE,
         initial_counts: DataFrame | None = None,
         initial_subscribers: DataFrame | None = None,
         on_error: str = "drop",
-        materialize_timeline: bool = True,
         arrival_order: bool = False,
         materialize_posts: bool = False,
     ):
         self.spark = spark
-        self.materialize_timeline = materialize_timeline
         self.arrival_order = arrival_order
         self.materialize_posts = materialize_posts
         self.posts = posts
         self.command_env = commands
         self.stored = stored
-        self.bucket_seconds = bucket_seconds
+        self.ranges = ranges
         self.block_size = block_size
         self.initial_counts = initial_counts
         self.initial_subscribers = initial_subscribers
@@ -231,17 +226,17 @@ class TagWatch:
         scanned, parsed and shuffled once per run, and a lost executor never
         forces that work again.  They are written as Parquet split by
         ``side``: results about commands read only the small command part,
-        and every read prunes the columns it does not need.
+        and every read prunes the columns it does not need.  Writing is also
+        what makes the range buckets safe to read twice: they are fixed once.
         """
-        within = tl_ops.number_within_buckets(self.timeline_rows, self.bucket_seconds)
-        if not self.materialize_timeline:
-            return within
+        within = tl_ops.number_within_buckets(self.timeline_rows, self.ranges)
         return self._write(within, "timeline", partition_by="side")
 
     @cached_property
     def _numbering(self) -> tuple[DataFrame, DataFrame]:
-        persist = (lambda df: self._write(df, "buckets")) if self.materialize_timeline else None
-        return tl_ops.add_bucket_offsets(self.numbered_within_buckets, self.initial_counts, persist)
+        return tl_ops.add_bucket_offsets(
+            self.numbered_within_buckets, self.initial_counts, lambda df: self._write(df, "buckets")
+        )
 
     @cached_property
     def numbered(self) -> DataFrame:

@@ -143,3 +143,17 @@ def test_run_summary(spark, data_root, case):
         "stat_frozen": sum(1 for (s, c), v in m.latest.items() if v < counts.get(c, 0)),
     }
     assert row == want
+
+
+def test_hot_criterion_is_spread_over_ranges(spark, data_root):
+    # The hottest tag holds more rows than one range; range buckets must cut
+    # it into several groups of bounded size, and the numbering stays exact.
+    tw = TagWatch.from_tables(spark, f"{data_root}/sf0.01", ranges=32)
+    within = tw.numbered_within_buckets
+    total = within.count()
+    sizes = within.groupBy("criterion", "bucket").count()
+    hot = sizes.groupBy("criterion").agg(F.count("*").alias("n"), F.sum("count").alias("rows")).orderBy(F.desc("rows")).first()
+    assert hot.n >= 2
+    assert sizes.agg(F.max("count")).first()[0] <= 3 * total / 32
+    steps = tw.keyed_timeline.where(F.col("criterion") == hot.criterion).agg(F.min("step"), F.max("step"), F.count("*")).first()
+    assert tuple(steps) == (1, hot.rows, hot.rows)

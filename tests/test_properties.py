@@ -1,6 +1,6 @@
 """Random small inputs against the model: ties in time, late rows, copies,
-odd ops and tiny bucket and block sizes, so every boundary of the two-level
-numbering and of the block-wise fan-out is crossed."""
+odd ops, a few order ranges and tiny blocks, so every boundary of the
+two-level numbering and of the block-wise fan-out is crossed."""
 
 import collections
 import datetime as dt
@@ -73,7 +73,7 @@ def test_random_runs_match_model(spark, posts, commands, copies):
     schema = "seq bigint, ts timestamp, value string"
     pdf = spark.createDataFrame([(s, _ts(t), v) for s, t, v in landed], schema)
     cdf = spark.createDataFrame([(s, _ts(t), v) for s, t, v in cmd_rows], schema)
-    tw = TagWatch(spark, pdf, cdf, bucket_seconds=3, block_size=2, materialize_timeline=False)
+    tw = TagWatch(spark, pdf, cdf, ranges=5, block_size=2)
 
     def rows(df, cols):
         sel = [F.unix_micros(c).alias(c) if dict(df.dtypes)[c] == "timestamp" else F.col(c) for c in cols]
@@ -89,6 +89,6 @@ def test_random_runs_match_model(spark, posts, commands, copies):
     )
     assert tw.deliveries.count() == sum(len(n[4]) for n in m.notifications)
 
-    arrived = TagWatch(spark, pdf, cdf, bucket_seconds=3, block_size=2, materialize_timeline=False, arrival_order=True)
+    arrived = TagWatch(spark, pdf, cdf, ranges=5, block_size=2, arrival_order=True)
     want = collections.Counter(model.run(post_rows, cmd_rows, arrival_order=True).notifications)
     assert rows(arrived.notifications, ncols) == want
