@@ -104,10 +104,11 @@ def test_notifications_in_arrival_order(spark, data_root, name):
 def test_arrival_times_small_blocks(spark):
     from tagtally.operators.arrival import arrival_times
 
-    # Made-up rows: late times, ties and a copy, spread over blocks of 3.
-    rows = [(1, 10), (2, 5), (3, 12), (3, 12), (4, 11), (7, 3), (8, 20), (9, 1), (13, 2)]
+    # Made-up rows: late times, ties and a copy, spread over five blocks, with
+    # a wide gap in the sequence.
+    rows = [(1, 10), (2, 5), (3, 12), (3, 12), (4, 11), (7, 3), (8, 20), (9, 1), (13, 2), (10**15, 4)]
     df = spark.createDataFrame(rows, "seq long, t long")
-    got = dict(arrival_times(df, "seq", "t", None, 3).collect())
+    got = dict(arrival_times(df, "seq", "t", None, 5).collect())
     want, best = {}, None
     for seq, t in sorted(set(rows)):
         best = t if best is None else max(best, t)
