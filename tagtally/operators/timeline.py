@@ -28,7 +28,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
 APPLY_ORDER = ["ots", "side", "seq", "pos"]
 TIMELINE_COLUMNS = ["criterion", "ots", "ts", "side", "seq", "pos", "subscriber", "is_add", "effective"]
 
