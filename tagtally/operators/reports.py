@@ -172,6 +172,18 @@ def near_miss_criteria(counts: DataFrame, commands: DataFrame, active: DataFrame
     )
 
 
+def criterion_hourly_counts(occurrences: DataFrame) -> DataFrame:
+    """Occurrences per criterion and hour of post time (UTC), for trend views.
+
+    Partial counts are combined map-side, so a hot criterion costs one row
+    per task and hour in the shuffle.
+    """
+    # Whole hours since the epoch, so the cut does not depend on the session
+    # time zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("ts")) / 3600) * 3600).alias("hour")
+    return occurrences.groupBy("criterion", hour).agg(F.count(F.lit(1)).cast("bigint").alias("cnt"))
+
+
 def top_criteria(counts: DataFrame, k: int = 10) -> DataFrame:
     """Criteria ranked by count; ties at rank k are all kept.
 

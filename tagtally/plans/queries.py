@@ -227,6 +227,11 @@ def near_miss_criteria(spark, folder):
     return reports.near_miss_criteria(tw.criterion_counts, tw.parse_commands, active)
 
 
+def criterion_hourly_counts(spark, folder):
+    """Each criterion's occurrences per hour of post time."""
+    return reports.criterion_hourly_counts(_tw(spark, folder).criterion_occurrences)
+
+
 def top_criteria(spark, folder, k: int = 10):
     return reports.top_criteria(_tw(spark, folder).criterion_counts, k)
 

@@ -287,3 +287,14 @@ def test_zero_count_subscriptions(spark, run):
     )
     got = q.zero_count_subscriptions(spark, run.folder).select("subscriber", "criterion", "is_active", "total_cnt")
     assert _set(got) == want
+
+
+def test_criterion_hourly_counts(spark, run):
+    want = collections.Counter()
+    for seq, ts, _, r, tags, ments in _post_rows(run.folder):
+        if r is None:
+            hour = ts - ts % 3_600_000_000
+            for key in ["#" + t for t in tags] + ["@" + x for x in ments]:
+                want[(key, hour)] += 1
+    got = q.criterion_hourly_counts(spark, run.folder).select("criterion", F.unix_micros("hour"), "cnt")
+    assert _set(got) == collections.Counter({(c, h, n): 1 for (c, h), n in want.items()})
