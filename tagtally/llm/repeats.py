@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK = 2_000_000  # items that a map task holds before it sends them on
+LEAST_FRAGMENTS = 64  # so that a fragment fits in memory where few shuffle partitions are set
 
 SENT = pa.schema([("fragment", pa.int32()), ("sure", pa.bool_()), ("ids", pa.binary()), ("counts", pa.binary()), ("items", pa.binary()), ("flags", pa.binary())])
 FOUND = "doc_id long, size long, items array<long>"
@@ -82,7 +83,7 @@ def repeated_items(docs: DataFrame, items: Items, width: int, with_sizes: bool)
     ``size``, the number of its items, and no items (elsewhere size is null).
     """
     spark = docs.sparkSession
-    fragments = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fragments = max(LEAST_FRAGMENTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
