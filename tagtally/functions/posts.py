@@ -7,7 +7,7 @@ the scan and never crosses into Python.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tagtally.schemas import POST_JSON
+from tagtally.schemas import POST_IN_LIST
 
 # Strict JSON: no single quotes, no NaN/Infinity, no leading zeros, no control
 # characters inside strings.  Anything else lands in ``_corrupt``.
@@ -25,8 +25,20 @@ JSON_OPTIONS = {
 
 
 def parse_post_json(value: Column) -> Column:
-    """Decode one message into the ``POST_JSON`` struct (null for blank input)."""
-    return F.from_json(value, POST_JSON, JSON_OPTIONS)
+    """Decode one message as the first of two list elements (null for null input).
+
+    Spark's parser stops at the end of the first JSON value and ignores what
+    follows.  The second element, which holds the text's hash, must therefore
+    come right after the message; ``post_of`` and ``malformed_reason`` read the
+    result.
+    """
+    listed = F.concat(F.lit('{"m":['), value, F.lit(',{"_end":'), F.xxhash64(value).cast("string"), F.lit("}]}"))
+    return F.from_json(listed, POST_IN_LIST, JSON_OPTIONS)
+
+
+def post_of(parsed: Column) -> Column:
+    """The decoded message itself."""
+    return F.get(parsed["m"], 0)
 
 
 def _has_null_element(arr: Column) -> Column:
@@ -37,18 +49,20 @@ def malformed_reason(value: Column, parsed: Column) -> Column:
     """Why a message yields no post, or null when it is a valid post.
 
     ``null`` for a null value, ``blank`` for empty or white-space-only text and
-    ``malformed`` for text that is not a JSON object or whose ``entities``,
+    ``malformed`` for text that is not one complete JSON object or whose ``entities``,
     ``hashtags`` or ``user_mentions`` have the wrong type.  Wrong types show up
     as a corrupt record; a null element inside an entity list is not an object
     either and is rejected explicitly.
     """
-    ents = parsed["entities"]
+    post = post_of(parsed)
+    ents = post["entities"]
+    whole = (F.size(parsed["m"]) == 2) & post.isNotNull() & (F.get(parsed["m"], 1)["_end"] == F.xxhash64(value))
     return (
         F.when(value.isNull(), F.lit("null"))
         .when(value.rlike(r"\A\s*\z"), F.lit("blank"))
         .when(
-            parsed.isNull()
-            | parsed["_corrupt"].isNotNull()
+            parsed["_corrupt"].isNotNull()
+            | ~F.coalesce(whole, F.lit(False))
             | _has_null_element(ents["hashtags"])
             | _has_null_element(ents["user_mentions"]),
             F.lit("malformed"),

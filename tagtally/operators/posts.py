@@ -13,12 +13,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtally.functions.posts import entity_texts, malformed_reason, parse_post_json, post_kind
+from tagtally.functions.posts import entity_texts, malformed_reason, parse_post_json, post_kind, post_of
 
 HASHTAG_PREFIX = "#"
 MENTION_PREFIX = "@"
 
 
+def _has_key(name: str) -> Column:
+    """Whether the message has a top-level key, whose value may be null."""
+    keys = F.when(F.col("value").contains(f'"{name}"'), F.json_object_keys("value"))
+    return F.col(f"j.{name}").isNotNull() | F.coalesce(F.array_contains(keys, name), F.lit(False))
+
+
+def _only(decoded: DataFrame, condition: Column, *columns: str) -> DataFrame:
+    """The rows that meet ``condition``, without decoding any message again.
+
+    A plain filter on a decoded column would be pushed below the decoding and
+    repeat it; one on a generated column can't be.
+    """
+    kept = F.when(condition, F.array(F.struct(*columns)))
+    return decoded.select(F.explode_outer(kept).alias("r")).where(F.col("r").isNotNull()).select("r.*")
+
+
 def decode_posts(messages: DataFrame) -> DataFrame:
     """Parse each message once and derive everything later steps need.
 
@@ -31,16 +47,16 @@ def decode_posts(messages: DataFrame) -> DataFrame:
     if "reason" in messages.columns:
         return messages
     parsed = messages.select(
-        "seq", "ts", "value", parse_post_json(F.col("value")).alias("j")
+        "seq", "ts", "value", parse_post_json(F.col("value")).alias("parsed")
     )
-    reason = malformed_reason(F.col("value"), F.col("j"))
+    reason = malformed_reason(F.col("value"), F.col("parsed"))
     tags = entity_texts(F.col("j.entities.hashtags"), "text")
     ments = entity_texts(F.col("j.entities.user_mentions"), "screen_name")
     decoded = parsed.select(
         "seq",
         "ts",
         "value",
-        "j",
+        post_of(F.col("parsed")).alias("j"),
         reason.alias("reason"),
     ).select(
         "seq",
@@ -50,8 +66,8 @@ def decode_posts(messages: DataFrame) -> DataFrame:
         F.when(F.col("reason").isNull(), F.col("j.id")).alias("post_id"),
         F.when(F.col("reason").isNull(), tags).alias("hashtags"),
         F.when(F.col("reason").isNull(), ments).alias("mentions"),
-        F.col("j.delete").isNotNull().alias("_is_delete"),
-        F.col("j.limit").isNotNull().alias("_is_limit"),
+        _has_key("delete").alias("_is_delete"),
+        _has_key("limit").alias("_is_limit"),
     )
     criteria = F.concat(
         F.transform("hashtags", lambda t: F.concat(F.lit(HASHTAG_PREFIX), t)),
@@ -93,22 +109,12 @@ def parse_posts(messages: DataFrame) -> DataFrame:
 
 def valid_posts(messages: DataFrame) -> DataFrame:
     """Messages that parse as posts; notices and posts without entities stay."""
-    return (
-        decode_posts(messages)
-        .where(F.col("reason").isNull())
-        .select("seq", "ts", "post_id", "hashtags", "mentions")
-        .distinct()
-    )
+    return _only(decode_posts(messages), F.col("reason").isNull(), "seq", "ts", "post_id", "hashtags", "mentions").distinct()
 
 
 def malformed_posts(messages: DataFrame) -> DataFrame:
     """Quarantine: messages that yield no post, with the reason."""
-    return (
-        decode_posts(messages)
-        .where(F.col("reason").isNotNull())
-        .select("seq", "ts", "value", "reason")
-        .distinct()
-    )
+    return _only(decode_posts(messages), F.col("reason").isNotNull(), "seq", "ts", "value", "reason").distinct()
 
 
 def _explode(decoded: DataFrame, keys, *carry) -> DataFrame:

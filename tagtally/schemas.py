@@ -66,10 +66,13 @@ POST_JSON = T.StructType(
         ),
         T.StructField("delete", T.StringType()),
         T.StructField("limit", T.StringType()),
-        T.StructField("_corrupt", T.StringType()),
+        T.StructField("_end", T.LongType()),
     ]
 )
 
+# A message in a list with its end mark, as ``parse_post_json`` writes it.
+POST_IN_LIST = T.StructType([T.StructField("m", T.ArrayType(POST_JSON)), T.StructField("_corrupt", T.StringType())])
+
 NOTIFICATION = T.StructType(
     [
         T.StructField("criterion", T.StringType()),

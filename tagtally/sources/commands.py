@@ -58,7 +58,7 @@ def command_envelope(records: DataFrame) -> DataFrame:
     """One row per distinct record, as ``(seq, ts, value)``.
 
     A record read twice (same topic, partition and offset) is one command.
-    The value bytes are decoded as UTF-8 and kept unchanged; the record key is
+    The value bytes are read as UTF-8, invalid ones as U+FFFD, and kept unchanged; the record key is
     ignored.
     """
     return (
@@ -69,7 +69,7 @@ def command_envelope(records: DataFrame) -> DataFrame:
             .cast("bigint")
             .alias("seq"),
             F.col("timestamp").alias("ts"),
-            F.decode(F.col("value"), "UTF-8").alias("value"),
+            F.make_valid_utf8(F.col("value").cast("string")).alias("value"),
         )
     )
 
