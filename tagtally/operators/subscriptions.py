@@ -92,6 +92,21 @@ def subscription_intervals(effective_with_cnt: DataFrame, totals: DataFrame) ->
     ).drop("_total")
 
 
+def first_updates(intervals: DataFrame, running_counts: DataFrame) -> DataFrame:
+    """When each span's subscriber received the first update, and how long that took.
+
+    Counts rise by one, so the first update of a span is the occurrence that
+    made the count ``start_cnt + 1``: one row for each span at most, found by
+    an equi-join.  Spans without an update keep nulls.
+    """
+    spans = intervals.withColumn("cnt", F.when(F.col("last_cnt") > F.col("start_cnt"), F.col("start_cnt") + 1))
+    updates = running_counts.select("criterion", "cnt", F.col("ts").alias("update_ts"))
+    latency = F.unix_micros("update_ts") - F.unix_micros("start_ts")
+    return spans.join(updates, ["criterion", "cnt"], "left").select(
+        "criterion", "subscriber", "start_seq", "start_ts", "update_ts", latency.alias("latency_us")
+    )
+
+
 def active_pairs(flagged: DataFrame) -> DataFrame:
     """Pairs subscribed at the end, from commands flagged by ``flag_effective``.
 

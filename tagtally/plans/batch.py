@@ -306,6 +306,10 @@ class TagWatch:
             "criterion", "subscriber", "start_seq", "start_ts", "start_cnt", "end_seq", "end_ts", "end_cnt"
         )
 
+    @cached_property
+    def subscriber_latency(self) -> DataFrame:
+        return sub_ops.first_updates(self.intervals.where(~F.col("carried")), self.running_counts)
+
     @cached_property
     def active_subscriptions(self) -> DataFrame:
         return sub_ops.active_subscriptions(self.flagged_commands)

@@ -20,6 +20,10 @@ from tagtally.operators import reports
 from tagtally.operators import subscriptions as sub_ops
 from tagtally.plans.batch import COMMANDS_TABLE, POSTS_TABLE, STORE_TABLE, TagWatch, table_path
 from tagtally.session import checkpoint_dir
+from tagtally.sources.commands import read_command_log
+from tagtally.sources.posts import topic_posts
+
+POST_TOPIC_TABLE = "post_log"
 
 
 def _tw(spark: SparkSession, folder: str, **kw) -> TagWatch:
@@ -39,6 +43,11 @@ def post_source(spark, folder):
     return _tw(spark, folder).post_source
 
 
+def post_topic_source(spark, folder):
+    """Posts that were landed as topic records, as ``post_source`` has them."""
+    return topic_posts(read_command_log(spark, table_path(folder, POST_TOPIC_TABLE)))
+
+
 def command_source(spark, folder):
     return _tw(spark, folder).command_source
 
@@ -98,6 +107,11 @@ def subscription_intervals(spark, folder):
     return _tw(spark, folder).subscription_intervals
 
 
+def subscriber_latency(spark, folder):
+    """How long each new subscriber waited for the first update."""
+    return _tw(spark, folder).subscriber_latency
+
+
 def subscriber_watchlists(spark, folder):
     return _tw(spark, folder).subscriber_watchlists
 

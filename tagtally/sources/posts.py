@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtally.schemas import POST_ENVELOPE
+from tagtally.sources.commands import command_envelope
 
 ENVELOPE_COLUMNS = ["seq", "ts", "value"]
 
@@ -39,3 +40,13 @@ def post_envelope(raw: DataFrame) -> DataFrame:
     so a copy landing in a later micro-batch is still dropped.
     """
     return raw.select(*ENVELOPE_COLUMNS).dropDuplicates(["seq"])
+
+
+def topic_posts(records: DataFrame) -> DataFrame:
+    """Posts that arrive as topic records, as the envelope of landed posts.
+
+    Topic records have one form whatever they carry, so posts are read as
+    commands are, stored or as a stream: copies of a record are one message, and
+    bytes that are no UTF-8 become U+FFFD.
+    """
+    return command_envelope(records)
