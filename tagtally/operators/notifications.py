@@ -104,10 +104,3 @@ def snapshot_deliveries(intervals: DataFrame) -> DataFrame:
 def deliveries(intervals: DataFrame, update_rows: DataFrame) -> DataFrame:
     """Every notification fanned out to one row per addressed subscriber."""
     return snapshot_deliveries(intervals).unionByName(update_rows.drop("block"))
-
-
-def fan_out(notifications: DataFrame) -> DataFrame:
-    """Generic fan-out of notification rows (used on streams)."""
-    return notifications.select(
-        "criterion", "kind", "seq", "ts", F.explode("subscribers").alias("subscriber"), "cnt"
-    )

@@ -143,6 +143,16 @@ def raw_occurrences(messages: DataFrame) -> DataFrame:
     )
 
 
+def arriving_occurrences(messages: DataFrame) -> DataFrame:
+    """Occurrences on a stream, where copies of a message may arrive much later.
+
+    Messages are decoded first, so that only ids and keys are shuffled to find
+    copies and only ids are remembered.
+    """
+    posts = _only(decode_posts(messages), F.size("criteria") > 0, "seq", "ts", "criteria").dropDuplicates(["seq"])
+    return posts.select("seq", "ts", F.posexplode("criteria").alias("pos", "criterion"))
+
+
 def criterion_occurrences(messages: DataFrame) -> DataFrame:
     """One row per hashtag and mention of each valid post, repeats kept."""
     return raw_occurrences(messages).distinct()

@@ -125,6 +125,18 @@ def active_pairs(flagged: DataFrame) -> DataFrame:
     )
 
 
+def last_commands(commands: DataFrame) -> DataFrame:
+    """Whether each pair is subscribed after its last command, as ``active``."""
+    return commands.groupBy(*PAIR).agg(F.max_by("is_add", F.struct("ts", "seq")).alias("active"))
+
+
+def subscriber_sets(pairs: DataFrame) -> DataFrame:
+    """The sorted subscribers of each criterion that ``pairs`` names, none included."""
+    active = F.when(F.col("active"), F.col("subscriber"))
+    sets = pairs.groupBy("criterion").agg(F.array_sort(F.collect_list(active)).alias("subscribers"))
+    return sets.withColumn("n_subscribers", F.size("subscribers").cast("bigint"))
+
+
 def active_subscriptions(flagged: DataFrame) -> DataFrame:
     """Each criterion's current subscribers, sorted by code point."""
     return (

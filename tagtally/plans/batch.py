@@ -1,9 +1,9 @@
 """The batch job: posts and commands in, notifications and the store out.
 
 ``TagWatch`` wires the operators into one lazily built plan.  Each property is
-a DataFrame; nothing runs until a result is written or collected, and every
-property reuses the same upstream plan, so Spark shares its scans and
-exchanges.
+a DataFrame.  The first one that needs the numbered timeline writes it as an
+intermediate table, which takes a few jobs; later ones read that table.
+``clear`` removes the intermediate tables once the results are written.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from tagtally.operators import posts as post_ops
 from tagtally.operators import store as store_ops
 from tagtally.operators import subscriptions as sub_ops
 from tagtally.operators import timeline as tl_ops
-from tagtally.session import checkpoint_dir
+from tagtally.session import checkpoint_dir, remove_folder
 from tagtally.sources.commands import command_envelope, read_command_log
 from tagtally.sources.posts import post_envelope, read_posts
 from tagtally.sources.store import read_stat_table
@@ -91,6 +91,7 @@ class TagWatch:
         self.initial_counts = initial_counts
         self.initial_subscribers = initial_subscribers
         self.on_error = on_error
+        self._folders: list[str] = []
 
     # ---- construction -------------------------------------------------
 
@@ -126,9 +127,15 @@ class TagWatch:
         writer = df.write.mode("error")
         if partition_by:
             writer = writer.partitionBy(partition_by)
+        self._folders.append(path)
         writer.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def clear(self) -> None:
+        """Remove the intermediate tables; unwritten results can't be read afterwards."""
+        while self._folders:
+            remove_folder(self.spark, self._folders.pop())
+
     def materialize(self, *names: str) -> "TagWatch":
         """Checkpoint the named results to the shared checkpoint folder, so
         later results read them instead of recomputing their lineage."""
@@ -177,6 +184,10 @@ class TagWatch:
     def mention_occurrences(self) -> DataFrame:
         return post_ops.mention_occurrences(self.messages)
 
+    @cached_property
+    def raw_occurrences(self) -> DataFrame:
+        return post_ops.raw_occurrences(self.messages)
+
     @cached_property
     def criterion_occurrences(self) -> DataFrame:
         return post_ops.criterion_occurrences(self.messages)
@@ -210,7 +221,7 @@ class TagWatch:
 
     @cached_property
     def timeline_rows(self) -> DataFrame:
-        occurrences = post_ops.raw_occurrences(self.messages)
+        occurrences = self.raw_occurrences
         if self.arrival_order:
             occurrences = occurrences.join(arr_ops.post_arrival(self.posts), "seq")
         occ = tl_ops.occurrence_rows(occurrences)

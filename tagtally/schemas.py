@@ -72,46 +72,3 @@ POST_JSON = T.StructType(
 
 # A message in a list with its end mark, as ``parse_post_json`` writes it.
 POST_IN_LIST = T.StructType([T.StructField("m", T.ArrayType(POST_JSON)), T.StructField("_corrupt", T.StringType())])
-
-NOTIFICATION = T.StructType(
-    [
-        T.StructField("criterion", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("subscribers", T.ArrayType(T.StringType())),
-        T.StructField("cnt", T.LongType()),
-    ]
-)
-
-DELIVERY = T.StructType(
-    [
-        T.StructField("criterion", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("subscriber", T.StringType()),
-        T.StructField("cnt", T.LongType()),
-    ]
-)
-
-# Rows of the keyed timeline: occurrences (side 1) and commands (side 0).
-TIMELINE = T.StructType(
-    [
-        T.StructField("criterion", T.StringType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("side", T.IntegerType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("pos", T.IntegerType()),
-        T.StructField("subscriber", T.StringType()),
-        T.StructField("is_add", T.BooleanType()),
-    ]
-)
-
-# Per-criterion state kept by the streaming job.
-CRITERION_STATE = T.StructType(
-    [
-        T.StructField("cnt", T.LongType()),
-        T.StructField("subscribers", T.ArrayType(T.StringType())),
-    ]
-)

@@ -44,14 +44,14 @@ def notifications_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = work_folder(spark, "notifications_stream")
     posts, records = _streams(spark, folder)
     _finish(jobs.start_notifications(spark, posts, records, f"{out}/output", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/output")
+    return jobs.read_notifications(spark, f"{out}/output")
 
 
 def deliveries_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = work_folder(spark, "deliveries_stream")
     posts, records = _streams(spark, folder)
     _finish(jobs.start_deliveries(spark, posts, records, f"{out}/output", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/output")
+    return jobs.read_deliveries(spark, f"{out}/output")
 
 
 def latest_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
