@@ -12,7 +12,7 @@ in the number of deliveries, and a hot criterion is spread over many
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_SIZE = 4096
@@ -70,23 +70,40 @@ def update_deliveries(
     )
 
 
-def subscribed_updates(update_rows: DataFrame) -> DataFrame:
-    """Updates grouped back per occurrence, subscribers sorted by code point.
+def subscriber_stretches(intervals: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """The subscribers of each stretch of counts, ``first`` to ``last``, over which they stay the same.
 
-    Grouping includes the block the join was partitioned on, so the rows are
-    already in place and no further shuffle is needed.
+    A stretch ends where a span starts or ends, and at the end of its block.
     """
+    block_first = F.col("block") * block_size + 1
+    spans = span_blocks(intervals, block_size).select(
+        "criterion",
+        "block",
+        "subscriber",
+        F.greatest("lo", block_first).alias("lo"),
+        F.least("hi", block_first + block_size - 1).alias("hi"),
+    )
+    cuts = spans.select("criterion", "block", F.explode(F.array("lo", F.col("hi") + 1)).alias("first")).distinct()
+    following = F.lead("first").over(Window.partitionBy("criterion", "block").orderBy("first"))
+    stretches = cuts.withColumn("last", following - 1).where(F.col("last").isNotNull())
     return (
-        update_rows.groupBy("criterion", "block", "cnt", "seq", "ts")
+        stretches.join(spans, ["criterion", "block"])
+        .where(F.col("first").between(F.col("lo"), F.col("hi")))
+        .groupBy("criterion", "block", "first", "last")
         .agg(F.array_sort(F.collect_list("subscriber")).alias("subscribers"))
-        .select(
-            "criterion",
-            F.lit("update").alias("kind"),
-            "seq",
-            "ts",
-            "subscribers",
-            F.col("cnt").cast("bigint").alias("cnt"),
-        )
+    )
+
+
+def subscribed_updates(running: DataFrame, intervals: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """One update per occurrence with subscribers, which are sorted by code point.
+
+    The set is built once for each stretch, not for each occurrence in it.
+    """
+    occurrences = running.select("criterion", "seq", "ts", "cnt", _block(F.col("cnt"), block_size).alias("block"))
+    return (
+        occurrences.join(subscriber_stretches(intervals, block_size), ["criterion", "block"])
+        .where(F.col("cnt").between(F.col("first"), F.col("last")))
+        .select("criterion", F.lit("update").alias("kind"), "seq", "ts", "subscribers", F.col("cnt").cast("bigint").alias("cnt"))
     )
 
 

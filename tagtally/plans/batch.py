@@ -339,6 +339,11 @@ class TagWatch:
 
     # ---- notifications --------------------------------------------------
 
+    @cached_property
+    def written_intervals(self) -> DataFrame:
+        """The spans as a table, for results that join them with themselves."""
+        return self._write(self.intervals, "spans")
+
     @cached_property
     def subscribe_snapshots(self) -> DataFrame:
         return notif_ops.subscribe_snapshots(self.intervals)
@@ -349,11 +354,11 @@ class TagWatch:
 
     @cached_property
     def subscribed_updates(self) -> DataFrame:
-        return notif_ops.subscribed_updates(self.update_rows)
+        return notif_ops.subscribed_updates(self.running_counts, self.written_intervals, self.block_size)
 
     @cached_property
     def notifications(self) -> DataFrame:
-        return self.subscribe_snapshots.unionByName(self.subscribed_updates)
+        return notif_ops.subscribe_snapshots(self.written_intervals).unionByName(self.subscribed_updates)
 
     @cached_property
     def deliveries(self) -> DataFrame:

@@ -49,10 +49,28 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+def _located(spark: SparkSession, path: str):
+    """A path and its file system, which may be any that Spark can use."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder of intermediate rows that the caller itself wrote in this run."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    folder, files = _located(spark, path)
+    files.delete(folder, True)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written there to its end."""
+    marker, files = _located(spark, f"{path}/_SUCCESS")
+    return files.exists(marker)
+
+
+def move_folder(spark: SparkSession, path: str, target: str) -> None:
+    folder, files = _located(spark, path)
+    if not files.rename(folder, _located(spark, target)[0]):
+        raise OSError(f"could not move {path} to {target}")
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
