@@ -3,10 +3,11 @@
 Strict patterns report e-mail addresses, IP addresses, payment cards with a valid
 check digit and international phone numbers.  Generators with high recall then
 propose more spans, which may overlap these: numbers written in any grouping, and
-addresses spelt out with "at" and "dot".  Boosted trees weigh each by its format
-and the word before it.  They learn from the corpus itself how often such a format
-is personal data by the strict patterns, and spans above a calibrated threshold
-are reported too.
+addresses spelt out with "at" and "dot".  Boosted trees learn from the corpus how
+often a number of some format follows a word that tells what it is, such as "call".
+From this follows how likely each number of that format is personal data, with and
+without such a word, and the likely ones are reported too.  Numbers that a strict
+pattern reports don't take part, so how many there are changes nothing.
 
 All work on texts and spans is column expressions.  The driver sees one row for
 each combination of a few small features, never a text.
@@ -34,9 +35,11 @@ STRICT = ["email", "ip", "card", "phone"]
 
 # Words before a number that tell what it is.
 CONTEXT = ["account", "call", "card", "cell", "contact", "fax", "iban", "mobile", "passport", "phone", "ssn", "tel", "telephone"]
-FEATURES = {"digits": 20, "groups": 5, "plus": 1, "brackets": 1, "dots": 3, "context": 1}  # and the most each can be
+FEATURES = {"digits": 20, "groups": 5, "plus": 1, "brackets": 1, "dots": 3}  # and the most each can be
 ROUNDS = 20
-PRECISION = 0.8  # of the selected look-alikes, by the estimate of the trees
+PRECISION = 0.8  # of the selected look-alikes of each format, by the estimate of the trees
+TOLD, BY_CHANCE = 0.5, 0.001  # how often such a word stands before personal data, and before other things
+DOUBT = 2  # look-alikes without such a word that each format is taken to have besides its own
 
 
 def _digits(value: Column) -> Column:
@@ -74,7 +77,7 @@ def _matches(docs: DataFrame) -> DataFrame:
 
 def _features() -> list[Column]:
     count = lambda chars: F.length("value") - F.length(F.translate("value", chars, ""))
-    raw = {"digits": F.length(_digits(F.col("value"))), "groups": F.size(F.split("value", "[^0-9]+")) - 1, "plus": count("+"), "brackets": count("("), "dots": count("."), "context": F.col("before").isin(CONTEXT).cast("int")}
+    raw = {"digits": F.length(_digits(F.col("value"))), "groups": F.size(F.split("value", "[^0-9]+")) - 1, "plus": count("+"), "brackets": count("("), "dots": count(".")}
     return [F.least(raw[f], F.lit(most)).cast("int").alias(f) for f, most in FEATURES.items()]
 
 
@@ -85,7 +88,7 @@ def boosted_trees(rows: list[tuple[tuple[int, ...], int, int]], rounds: int = RO
     g with other_cut, and the value of the quarter is added.
     """
     odds, trees = [0.0] * len(rows), []
-    splits = [(f, c) for f in range(len(FEATURES)) for c in sorted({x[0][f] for x in rows})[1:]]
+    splits = [(0, 0)] + [(f, c) for f in range(len(FEATURES)) for c in sorted({x[0][f] for x in rows})[1:]]  # the first parts nothing
     for _ in range(rounds):
         chance = [1 / (1 + math.exp(-o)) for o in odds]
         best = None
@@ -116,14 +119,16 @@ def log_odds(trees: list[tuple]) -> Column:
     return total
 
 
-def threshold(rows: list[tuple], scores: list[float], precision: float) -> float:
-    """The lowest score from which on the rows are personal data often enough."""
-    best, n, y = math.inf, 0, 0
-    for score, (_, count, positive) in sorted(zip(scores, rows, strict=True), key=lambda x: -x[0]):
-        n, y = n + count, y + positive
-        if y >= precision * n:
-            best = score
-    return best
+def least_odds(precision: float) -> tuple[float, float]:
+    """The log odds of a telling word from which on look-alikes are reported: with the word, and without it.
+
+    If a format's share p is personal data, g = p * TOLD + (1 - p) * BY_CHANCE of it
+    follow a telling word.  Of these p * TOLD / g are personal data, and of the
+    others p * (1 - TOLD) / (1 - g).  Both are solved for g at ``precision``.
+    """
+    apart = precision * (TOLD - BY_CHANCE)
+    shares = TOLD * BY_CHANCE / (TOLD - apart), (apart + (1 - TOLD) * BY_CHANCE) / (1 - TOLD + apart)
+    return tuple(math.log(g / (1 - g)) for g in shares)
 
 
 def find_personal_data(docs: DataFrame, precision: float = PRECISION) -> DataFrame:
@@ -137,15 +142,14 @@ def find_personal_data(docs: DataFrame, precision: float = PRECISION) -> DataFra
     spark = docs.sparkSession
     matches = keep(spark, _matches(docs).where(_is_valid()), "personal-data")
     strict = matches.where(F.col("kind").isin(STRICT))
-    numbers = matches.where("kind = 'number'").select("doc_id", "kind", "start", "end", *_features())
-    # A number is personal by the strict patterns if one of them ends where it ends.
-    sure = strict.where("kind <> 'email'").select("doc_id", "end", F.lit(1).alias("sure")).distinct()
-    judged = numbers.join(sure, ["doc_id", "end"], "left")
-    counted = judged.groupBy(*FEATURES).agg(F.count("*").alias("n"), F.count("sure").alias("y")).collect()  # a row for each combination of small features
-    rows = sorted((tuple(r[f] for f in FEATURES), r.n, r.y) for r in counted)
-    trees = boosted_trees(rows)
-    odds = [sum(v[2 * (x[f] >= c) + (x[g] >= d)] for f, c, g, d, v in trees) for x, _, _ in rows]
-    chosen = judged.where("sure IS NULL").where(log_odds(trees) >= threshold(rows, odds, precision) - 1e-9)
+    # A number that ends where a strict match ends is that match, and no look-alike.
+    sure = strict.where("kind <> 'email'").select("doc_id", "end").distinct()
+    numbers = matches.where("kind = 'number'").join(sure, ["doc_id", "end"], "left_anti")
+    judged = numbers.select("doc_id", "kind", "start", "end", F.col("before").isin(CONTEXT).alias("told"), *_features())
+    counted = judged.groupBy(*FEATURES).agg(F.count("*").alias("n"), F.count_if("told").alias("y")).collect()  # a row for each combination of small features
+    trees = boosted_trees(sorted((tuple(r[f] for f in FEATURES), r.n + DOUBT, r.y) for r in counted))
+    with_word, without = least_odds(precision)
+    chosen = judged.where(log_odds(trees) >= F.when(F.col("told"), with_word).otherwise(without))
     spelt = matches.where("kind = 'spelt_email'")
     spans = strict.select("doc_id", "kind", "start", "end").unionByName(chosen.select("doc_id", "kind", "start", "end")).unionByName(spelt.select("doc_id", "kind", "start", "end"))
     place = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))

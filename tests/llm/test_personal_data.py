@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from tagtally.llm.personal_data import document_personal_data, find_personal_data
 from tests.llm.rows import ODD, documents, prose
 
@@ -47,5 +49,16 @@ def test_trees_add_look_alikes(spark, tmp_path):
     assert rows[121].spans == "spelt_email:9:35" and rows[122].spans == "" and len(rows) == len(texts)
 
 
+@pytest.mark.parametrize("valid", [0, 300])
+def test_national_numbers(spark, valid):
+    """They are found after a telling word, whatever else the corpus has."""
+    rng = random.Random(8)
+    phone = lambda: f"({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}"
+    texts = [f"{prose(rng, 5)} call {phone()} now" for _ in range(5)] + [f"{prose(rng, 5)} order {rng.randrange(10**7, 10**8)}" for _ in range(50)]
+    texts += [f"{prose(rng, 5)} {phone()} now" for _ in range(40)] + ["card 4111111111111111"] * valid
+    rows = find_personal_data(documents(spark, texts)).collect()
+    assert {r.doc_id for r in rows if any(s.kind == "number" for s in r.spans)} == set(range(5))
+
+
 def test_empty_table(spark):
     assert find_personal_data(documents(spark, [])).count() == 0
