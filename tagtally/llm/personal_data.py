@@ -7,7 +7,9 @@ addresses spelt out with "at" and "dot".  Boosted trees learn from the corpus ho
 often a number of some format follows a word that tells what it is, such as "call".
 From this follows how likely each number of that format is personal data, with and
 without such a word, and the likely ones are reported too.  Numbers that a strict
-pattern reports don't take part, so how many there are changes nothing.
+pattern reports don't take part, so how many there are changes nothing.  Spelt-out
+addresses are judged in the same way: a bracketed "at" or a common last part tells
+them from prose such as "looked at him. She".
 
 All work on texts and spans is column expressions.  The driver sees one row for
 each combination of a few small features, never a text.
@@ -35,11 +37,15 @@ STRICT = ["email", "ip", "card", "phone"]
 
 # Words before a number that tell what it is.
 CONTEXT = ["account", "call", "card", "cell", "contact", "fax", "iban", "mobile", "passport", "phone", "ssn", "tel", "telephone"]
-FEATURES = {"digits": 20, "groups": 5, "plus": 1, "brackets": 1, "dots": 3}  # and the most each can be
+# The same for spelt-out addresses: words before them, and last parts of domains.
+MAIL = ["address", "contact", "email", "mail", "mailto", "write"]
+ENDINGS = ["at", "au", "be", "biz", "br", "ca", "ch", "cn", "com", "cz", "de", "dk", "edu", "es", "eu", "fi", "fr", "gov", "in", "info", "int", "io", "it", "jp", "mil", "net", "nl", "no", "org", "pl", "pt", "ru", "se", "uk", "us"]
+FEATURES = {"digits": 20, "groups": 5, "plus": 1, "brackets": 2, "dots": 3, "gap": 1, "dot_word": 1}  # and the most each can be
 ROUNDS = 20
 PRECISION = 0.8  # of the selected look-alikes of each format, by the estimate of the trees
 TOLD, BY_CHANCE = 0.5, 0.001  # how often such a word stands before personal data, and before other things
 DOUBT = 2  # look-alikes without such a word that each format is taken to have besides its own
+TRUST = 20  # spelt-out addresses that each format with a bracketed "at" is taken to have besides its own
 
 
 def _digits(value: Column) -> Column:
@@ -77,10 +83,18 @@ def _matches(docs: DataFrame) -> DataFrame:
 
 def _features() -> list[Column]:
     count = lambda chars: F.length("value") - F.length(F.translate("value", chars, ""))
-    raw = {"digits": F.length(_digits(F.col("value"))), "groups": F.size(F.split("value", "[^0-9]+")) - 1, "plus": count("+"), "brackets": count("("), "dots": count(".")}
+    raw = {"digits": F.length(_digits(F.col("value"))), "groups": F.size(F.split("value", "[^0-9]+")) - 1, "plus": count("+"), "brackets": count("(["), "dots": count("."), "gap": F.col("value").contains(". ").cast("int"), "dot_word": F.lower("value").contains(" dot ").cast("int")}
     return [F.least(raw[f], F.lit(most)).cast("int").alias(f) for f, most in FEATURES.items()]
 
 
+def _is_told() -> Column:
+    """Whether something besides the format tells that a look-alike is personal data."""
+    value = F.lower("value")
+    bracketed, ending = value.rlike(r"[(\[]at[)\]]"), F.regexp_extract(value, "([a-z]+)$", 1).isin(ENDINGS)
+    address = F.when(value.contains(". "), bracketed & ending).otherwise(bracketed | ending & (value.contains(" dot ") | F.col("before").isin(MAIL)))
+    return F.when(F.col("kind") == "number", F.col("before").isin(CONTEXT)).otherwise(address)
+
+
 def boosted_trees(rows: list[tuple[tuple[int, ...], int, int]], rounds: int = ROUNDS, rate: float = 0.5) -> list[tuple[int, int, int, int, list[float]]]:
     """Trees of depth two on rows (features, count, positives) for the log odds.
 
@@ -144,14 +158,16 @@ def find_personal_data(docs: DataFrame, precision: float = PRECISION) -> DataFra
     strict = matches.where(F.col("kind").isin(STRICT))
     # A number that ends where a strict match ends is that match, and no look-alike.
     sure = strict.where("kind <> 'email'").select("doc_id", "end").distinct()
-    numbers = matches.where("kind = 'number'").join(sure, ["doc_id", "end"], "left_anti")
-    judged = numbers.select("doc_id", "kind", "start", "end", F.col("before").isin(CONTEXT).alias("told"), *_features())
-    counted = judged.groupBy(*FEATURES).agg(F.count("*").alias("n"), F.count_if("told").alias("y")).collect()  # a row for each combination of small features
-    trees = boosted_trees(sorted((tuple(r[f] for f in FEATURES), r.n + DOUBT, r.y) for r in counted))
+    others = matches.where(~F.col("kind").isin(STRICT)).join(sure, ["doc_id", "end"], "left_anti")
+    judged = others.select("doc_id", "kind", "start", "end", _is_told().alias("told"), *_features())
+    counted = judged.groupBy("kind", *FEATURES).agg(F.count("*").alias("n"), F.count_if("told").alias("y")).collect()  # a row for each combination of small features
+    numbers = [(tuple(r[f] for f in FEATURES), r.n + DOUBT, r.y) for r in counted if r.kind == "number"]
+    trust = lambda r: TRUST if r.brackets and not r.gap else 0
+    spelt = [(tuple(r[f] for f in FEATURES), r.n + DOUBT + trust(r), r.y + trust(r)) for r in counted if r.kind == "spelt_email"]
+    odds = F.when(F.col("kind") == "number", log_odds(boosted_trees(sorted(numbers)))).otherwise(log_odds(boosted_trees(sorted(spelt))))
     with_word, without = least_odds(precision)
-    chosen = judged.where(log_odds(trees) >= F.when(F.col("told"), with_word).otherwise(without))
-    spelt = matches.where("kind = 'spelt_email'")
-    spans = strict.select("doc_id", "kind", "start", "end").unionByName(chosen.select("doc_id", "kind", "start", "end")).unionByName(spelt.select("doc_id", "kind", "start", "end"))
+    chosen = judged.where(odds >= F.when(F.col("told"), with_word).otherwise(without))
+    spans = strict.select("doc_id", "kind", "start", "end").unionByName(chosen.select("doc_id", "kind", "start", "end"))
     place = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     each = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", place.alias("place"), "end", "kind"))).alias("spans"))
     none = F.array().cast("array<struct<start: bigint, place: bigint, end: bigint, kind: string>>")

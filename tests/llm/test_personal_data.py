@@ -60,5 +60,12 @@ def test_national_numbers(spark, valid):
     assert {r.doc_id for r in rows if any(s.kind == "number" for s in r.spans)} == set(range(5))
 
 
+def test_prose_is_no_spelt_address(spark):
+    prose_texts = ["I looked at him. She left", "we met at noon. Then it rained", "stay at home. It rains", "look at polka dot dresses"] * 10
+    spelt = ["ask ann (at) example (dot) org", "bob [at] example.xyz", "email eve at example dot com", "mail joe at example.com"]
+    rows = find_personal_data(documents(spark, prose_texts + spelt)).collect()
+    assert {r.doc_id for r in rows if r.spans} == set(range(40, 44))
+
+
 def test_empty_table(spark):
     assert find_personal_data(documents(spark, [])).count() == 0
