@@ -25,7 +25,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}+={0,2}")
-BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+# In JSON and source strings, line ends are written as a backslash, or several, and a letter.
+LINE_END = re.compile(r"\\+[nr]|\s+")
+BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]|\\++[nr])++)-----END \1-----")
 HEX_ONLY = re.compile(r"(?:[0-9A-Fa-f]{2})+")
 KINDS = ("assign", "access", "hex", "signed_token", "key", "key_block")
 
@@ -93,7 +95,7 @@ def secrets_in(text: str) -> list[tuple[int, int, int]]:
         found += [(m.start(), 3, m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]
     found += [(m.start(), 4, m.end()) for m in ENCODED.finditer(text) if any(map(is_key, decoded(m[0])))]
     if "-----BEGIN" in text:
-        found += [(m.start(), 5, m.end()) for m in BLOCK.finditer(text) if any(map(is_key, decoded("".join(m[2].split()))))]
+        found += [(m.start(), 5, m.end()) for m in BLOCK.finditer(text) if any(map(is_key, decoded(LINE_END.sub("", m[2]))))]
     return sorted(found)
 
 

@@ -37,6 +37,9 @@ def test_structure_confirms_encoded_candidates():
     assert "key" not in dict(kinds(base64.b64encode(KEY[:-1] + b"ab").decode()))
     lines = "\n".join(re.findall(".{1,64}", b64))
     assert [k for k, _ in kinds(f"-----BEGIN PRIVATE KEY-----\n{lines}\n-----END PRIVATE KEY-----") if k != "key"] == ["key_block"]
+    for end in ("\\n", "\\r\\n", "\\\\n"):  # written out, as in JSON
+        block = f"-----BEGIN PRIVATE KEY-----\n{lines}\n-----END PRIVATE KEY-----\n".replace("\n", end)
+        assert ("key_block", block.removesuffix(end)) in kinds(f'{{"private_key": "{block}"}}')
     assert kinds(f"a {HEADER}.e30.c2ln b") == [("signed_token", f"{HEADER}.e30.c2ln")]
     assert kinds("a eyJub3RoaW5n.e30.c2ln b") == []
 
