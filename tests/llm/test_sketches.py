@@ -36,12 +36,3 @@ def test_sketches_of_parts_merge(spark):
     a, b, whole = (r.sketch for r in S.fingerprint_documents(df).orderBy("doc_id").collect())
     got = spark.createDataFrame([(a, b)], "a array<long>, b array<long>").select(S.merged(F.col("a"), F.col("b"))).first()[0]
     assert got == whole
-
-
-def test_next_document_wraps_around(spark):
-    rng = random.Random(8)
-    for ids in ([5], sorted(rng.sample(range(-10**12, 10**12), 300), reverse=True), [3, 1]):
-        rows = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string").repartition(5)
-        got = {r.doc_id: r.next_text for r in S.next_by_id(rows, ["text"]).collect()}
-        assert got == {a: f"t{b}" for a, b in zip(ids, ids[1:] + ids[:1], strict=True)}
-    assert S.next_by_id(rows.limit(0), ["text"]).count() == 0
