@@ -27,8 +27,8 @@ LISTED_TERMS = 200
 ONE = 1_000_000_000  # the whole of a distribution
 TERMS = 50_000  # in one transducer
 SCORED = 4096  # terms that a task compares between all sources of a language
-TASKS = 32  # whose counts one task looks up together
-DOCUMENTS = 2000  # split into terms at a time
+TASKS = 4  # whose counts one task looks up together
+DOCUMENTS = 5000  # split into terms at a time
 
 _IS_TERM = np.zeros(256, bool)
 _IS_TERM[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -65,7 +65,7 @@ def divergence(docs: DataFrame, least: int = LEAST_DOCUMENTS, listed: int = LIST
     starts = spark.createDataFrame([(f, sum(n for _, n in sizes[:i])) for i, (f, _) in enumerate(sizes)], "first binary, start long")
     counts = keep(spark, _recount(texts, parts.join(starts, "first"), [f for f, _ in sizes]), "counts")
     task = "lang string, source string, other string, ordinal long, value long"
-    found = keep(spark, _shares(counts, groups).groupBy("lang", "slice").applyInArrow(lambda t: _distances(t, listed), task), "distances")
+    found = keep(spark, _source_counts(counts, groups).groupBy("lang", "slice").applyInArrow(lambda t: _distances(t, listed), task), "distances")
 
     place = lambda order: F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), order))
     sums = found.where("ordinal IS NULL").groupBy("lang", "source", F.col("other").alias("item")).agg(F.sum("value").alias("value"))
@@ -81,12 +81,12 @@ def _terms(texts: pa.Array) -> tuple[pa.LargeBinaryArray, np.ndarray, np.ndarray
     data, bounds = text_bytes(texts)
     data, bounds = data[bounds[0]:bounds[-1]], bounds - bounds[0]
     inside = _IS_TERM[data]
-    first = inside.copy()
-    first[1:] &= ~inside[:-1]
-    heads = bounds[:-1][bounds[:-1] < len(data)]
-    first[heads] = inside[heads]
-    at = np.flatnonzero(first)
-    offsets = np.append((np.cumsum(inside) - inside)[at], inside.sum()).astype(np.int64)
+    edge = np.append(inside[:1], inside[1:] & ~inside[:-1])
+    ends = np.append(inside[:-1] & ~inside[1:], inside[-1:])
+    heads = bounds[:-1][(bounds[:-1] > 0) & (bounds[:-1] < len(data))]
+    edge[heads], ends[heads - 1] = inside[heads], inside[heads - 1]
+    at = np.flatnonzero(edge)
+    offsets = np.append(0, np.cumsum(np.flatnonzero(ends) + 1 - at))
     words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(_LOWER[data[inside]])]).dictionary_encode()
     order = pc.array_sort_indices(words.dictionary).to_numpy()
     rank = np.empty(len(order), np.int64)
@@ -94,6 +94,13 @@ def _terms(texts: pa.Array) -> tuple[pa.LargeBinaryArray, np.ndarray, np.ndarray
     return words.dictionary.take(pa.array(order)), rank[words.indices.to_numpy()], np.searchsorted(bounds, at, "right") - 1
 
 
+def _counted(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers in order and how often each occurs."""
+    numbers = np.sort(numbers)
+    edges = np.flatnonzero(np.r_[True, numbers[1:] != numbers[:-1], True][:len(numbers) + 1]) if len(numbers) else np.zeros(1, int)
+    return numbers[edges[:-1]], np.diff(edges)
+
+
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from (batch.slice(a, DOCUMENTS) for a in range(0, batch.num_rows, DOCUMENTS))
@@ -105,8 +112,8 @@ def _document_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         words, code, doc = _terms(batch["text"])
         langs = batch["lang"].dictionary_encode()
         k = max(len(words), 1)
-        doc, code = np.divmod(np.unique(doc * k + code), k)
-        held, n = np.unique(langs.indices.to_numpy().astype(np.int64)[doc] * k + code, return_counts=True)
+        doc, code = np.divmod(_counted(doc * k + code)[0], k)
+        held, n = _counted(langs.indices.to_numpy().astype(np.int64)[doc] * k + code)
         lang, term = np.divmod(held, k)
         yield pa.record_batch({"lang": langs.dictionary.take(pa.array(lang)), "term": words.take(pa.array(term)).cast(pa.large_string()).cast(pa.string()), "n": pa.array(n)})
 
@@ -145,7 +152,7 @@ def _recount(texts: DataFrame, parts: DataFrame, firsts: list[bytes]) -> DataFra
             sorted_words = words.to_pylist()
             groups: dict[tuple[str, str], int] = {}
             own = np.array([groups.setdefault(g, len(groups)) for g in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), strict=True)], np.int64)
-            held, n = np.unique(own[doc] * len(words) + code, return_counts=True)
+            held, n = _counted(own[doc] * len(words) + code)
             rows = []
             for (lang, source), g in groups.items():
                 prefix = lang.encode() + b"\0"
@@ -183,37 +190,45 @@ def _lists(column: tuple, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, parts)]).astype(np.int32), pa.concat_arrays(parts))
 
 
-def _shares(counts: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each source's share of each term it has, by slices of terms; a null ordinal has its share of any other.
+def _source_counts(counts: DataFrame, groups: DataFrame) -> DataFrame:
+    """How often each source has each of its terms, by slices of terms, and the sum of all its counts with one added to each.
+
+    A null ordinal, with n = 0, stands for all terms that the source doesn't have.
 
-    ``whole`` marks the language's own shares.
+    ``whole`` marks the language's own counts.
     """
     whole = counts.groupBy("lang", "ordinal").agg(F.sum("n").alias("n"))
     every = counts.withColumn("whole", F.lit(False)).unionByName(whole.withColumns({"source": F.lit(""), "whole": F.lit(True)}))
     named = groups.withColumn("whole", F.lit(False)).union(groups.select("lang", F.lit(""), F.lit(True)).distinct())
     total = named.join(every.groupBy("lang", "source", "whole").agg(F.sum("n").alias("total")), ["lang", "source", "whole"], "left")
     total = total.join(whole.groupBy("lang").agg(F.count("*").alias("terms")), "lang").withColumn("total", F.coalesce("total", F.lit(0)) + F.col("terms"))
-    share = F.expr(f"1 + (CAST({ONE} AS DECIMAL(10, 0)) * CAST(n + 1 AS DECIMAL(20, 0))) div total").alias("share")
     slice_ = F.floor(F.col("ordinal") / SCORED).alias("slice")
     others = total.join(whole.select("lang", slice_).distinct(), "lang").select("lang", "slice", "source", "whole", F.lit(None).cast("long").alias("ordinal"), F.lit(0).alias("n"), "total")
     held = every.join(total.drop("terms"), ["lang", "source", "whole"]).select("lang", slice_, "source", "whole", "ordinal", "n", "total")
-    return held.union(others).select("lang", "slice", "source", "whole", "ordinal", share)
+    return held.union(others)
 
 
 def _distances(table: pa.Table, listed: int) -> pa.Table:
     """Over one slice of a language's terms: the summed distances between sources, and each source's top terms."""
     base = table.filter(pc.is_null(table["ordinal"])).sort_by([("whole", "ascending"), ("source", "ascending")])
     rows = table.filter(pc.is_valid(table["ordinal"]))
+
+    def shares(of: pa.Table) -> np.ndarray:
+        n, total = of["n"].to_numpy(), of["total"].to_numpy()
+        if n.max(initial=0) >= 2**63 // ONE - 1:
+            n, total = n.astype(object), total.astype(object)  # Python's integers have no limit
+        return (1 + ONE * (n + 1) // total).astype(np.int64)
+
     sources = base["source"].to_pylist()[:-1]  # the last one is the whole language
     whole = rows["whole"].to_numpy()
     ordinal = rows["ordinal"].to_numpy()
     terms = np.unique(ordinal)
     own = pc.index_in(rows["source"], base["source"].combine_chunks()[:-1]).fill_null(-1).to_numpy()
     own = np.where(whole, len(sources), own)
-    share = np.repeat(base["share"].to_numpy()[:, None], len(terms), 1)
+    share = np.repeat(shares(base)[:, None], len(terms), 1)
     has = np.zeros(share.shape, bool)
     at = own, np.searchsorted(terms, ordinal)
-    share[at], has[at] = rows["share"].to_numpy(), True
+    share[at], has[at] = shares(rows), True
     found = {"source": [], "other": [], "ordinal": [], "value": []}
 
     def add(source: str, others: list, ordinals: list, values: np.ndarray) -> None:
