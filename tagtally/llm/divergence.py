@@ -28,7 +28,7 @@ ONE = 1_000_000_000  # the whole of a distribution
 TERMS = 50_000  # in one transducer
 SCORED = 4096  # terms that a task compares between all sources of a language
 TASKS = 4  # whose counts one task looks up together
-DOCUMENTS = 5000  # split into terms at a time
+DOCUMENTS = 1000  # split into terms at a time
 
 _IS_TERM = np.zeros(256, bool)
 _IS_TERM[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
