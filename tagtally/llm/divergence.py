@@ -27,15 +27,15 @@ LISTED_TERMS = 200
 ONE = 1_000_000_000  # the whole of a distribution
 TERMS = 50_000  # in one transducer
 SCORED = 4096  # terms that a task compares between all sources of a language
-TASKS = 4  # whose counts one task looks up together
-DOCUMENTS = 1000  # split into terms at a time
+TASKS = 8  # whose counts one task looks up together
+DOCUMENTS = 2000  # split into terms at a time
 
 _IS_TERM = np.zeros(256, bool)
 _IS_TERM[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
-PARTS = "first binary, terms array<string>, edges array<long>, targets array<long>, skips array<long>, final array<boolean>"
+PARTS = "first binary, terms array<string>, edges array<long>, targets array<int>, skips array<int>, final array<boolean>"
 SENT = "first binary, task int, lang string, source string, terms array<binary>, n array<long>"
 _SENT = pa.schema([("first", pa.binary()), ("task", pa.int32()), ("lang", pa.string()), ("source", pa.string()), ("terms", pa.list_(pa.binary())), ("n", pa.list_(pa.int64()))])
 COUNTED = "lang string, source string, ordinal long, n long"
@@ -177,7 +177,7 @@ def _recount(texts: DataFrame, parts: DataFrame, firsts: list[bytes]) -> DataFra
         return found.group_by(["lang", "source", "ordinal"]).aggregate([("n", "sum")]).rename_columns(["lang", "source", "ordinal", "n"])
 
     sent = keep(texts.sparkSession, texts.mapInArrow(send, SENT), "terms")
-    asked = sent.select("first", "task").distinct().join(parts, "first")
+    asked = sent.select("first", "task").distinct().join(parts.drop("terms"), "first")
     asked = asked.toDF(*asked.columns)
     found = asked.groupBy("first", "task").cogroup(sent.groupBy("first", "task")).applyInArrow(look_up, COUNTED)
     return found.groupBy("lang", "source", "ordinal").agg(F.sum("n").alias("n"))

@@ -47,7 +47,7 @@ class Transducer:
         close(0)
         found = [(256 * state + byte, target, skip) for (ends, *edges), state in known.items() for byte, target, skip in _skipping(ends, edges, behind)]
         edges, targets, skips = np.array(found, np.int64).reshape(-1, 3).T
-        return cls(edges, targets, skips, np.array([ends for ends, *_ in known]))
+        return cls(edges, targets.astype(np.int32), skips.astype(np.int32), np.array([ends for ends, *_ in known]))
 
     def ordinals(self, words: pa.LargeBinaryArray) -> np.ndarray:
         """Each word's place among the keys, or -1 for a word that is none; all words advance together."""
