@@ -41,6 +41,32 @@ def post_of(parsed: Column) -> Column:
     return F.get(parsed["m"], 0)
 
 
+def id_text(value: Column, path: str) -> Column:
+    """The id of an object inside a message, as text: its ``id_str`` or else its ``id``."""
+    return F.coalesce(F.get_json_object(value, f"{path}.id_str"), F.get_json_object(value, f"{path}.id"))
+
+
+def written_id(value: Column, post_id: Column) -> Column:
+    """A post's id with its digits as the message has them.
+
+    Spark decodes numbers with a fraction or an exponent and writes them anew, so these
+    are looked up in the text.
+    """
+    found = F.regexp_extract_all(value, F.lit(r'"id"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(found, lambda x: x.try_cast("double") == post_id.try_cast("double"))
+    return F.when(post_id.rlike("[0-9][.eE]"), F.coalesce(F.get(same, 0), post_id)).otherwise(post_id)
+
+
+def _closes_list(value: Column) -> Column:
+    """Whether the text ends the list that it was put in and begins another of the same name.
+
+    Only text with such a name after a list is decoded again, in a list without a name.
+    """
+    end = F.xxhash64(value).cast("string")
+    alone = F.get_json_object(F.concat(F.lit("["), value, F.lit(","), end, F.lit("]")), "$[1]")
+    return F.when(value.rlike(r'\]\s*,\s*"(m|\\u006[dD])"\s*:'), ~F.coalesce(alone == end, F.lit(False))).otherwise(False)
+
+
 def _has_null_element(arr: Column) -> Column:
     return F.coalesce(F.exists(arr, lambda x: x.isNull()), F.lit(False))
 
@@ -63,6 +89,7 @@ def malformed_reason(value: Column, parsed: Column) -> Column:
         .when(
             parsed["_corrupt"].isNotNull()
             | ~F.coalesce(whole, F.lit(False))
+            | _closes_list(value)
             | _has_null_element(ents["hashtags"])
             | _has_null_element(ents["user_mentions"]),
             F.lit("malformed"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtally.functions.posts import entity_texts, malformed_reason, parse_post_json, post_kind, post_of
+from tagtally.functions.posts import entity_texts, id_text, malformed_reason, parse_post_json, post_kind, post_of, written_id
 
 HASHTAG_PREFIX = "#"
 MENTION_PREFIX = "@"
@@ -63,7 +63,7 @@ def decode_posts(messages: DataFrame) -> DataFrame:
         "ts",
         "value",
         "reason",
-        F.when(F.col("reason").isNull(), F.col("j.id")).alias("post_id"),
+        F.when(F.col("reason").isNull(), written_id(F.col("value"), F.col("j.id"))).alias("post_id"),
         F.when(F.col("reason").isNull(), tags).alias("hashtags"),
         F.when(F.col("reason").isNull(), ments).alias("mentions"),
         _has_key("delete").alias("_is_delete"),
@@ -158,6 +158,12 @@ def criterion_occurrences(messages: DataFrame) -> DataFrame:
     return raw_occurrences(messages).distinct()
 
 
+def authored_occurrences(messages: DataFrame) -> DataFrame:
+    """As ``criterion_occurrences``, with the id of the message's author."""
+    decoded = decode_posts(messages).withColumn("author", id_text(F.col("value"), "$.user"))
+    return _explode(decoded, "criteria", "author").select("seq", "ts", "pos", "post_id", "author", "criterion").distinct()
+
+
 def hashtag_occurrences(messages: DataFrame) -> DataFrame:
     decoded = decode_posts(messages)
     keys = F.transform("hashtags", lambda t: F.concat(F.lit(HASHTAG_PREFIX), t))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tagtally.operators import commands as cmd_ops
 from tagtally.operators import posts as post_ops
-from tagtally.operators import reports
+from tagtally.operators import interest, reports
 from tagtally.operators import subscriptions as sub_ops
 from tagtally.plans.batch import COMMANDS_TABLE, POSTS_TABLE, STORE_TABLE, TagWatch, table_path
 from tagtally.session import checkpoint_dir
@@ -355,6 +355,25 @@ def run_summary(spark, folder):
     )
 
 
+# ---- interest in criteria -----------------------------------------------------
+
+
+def criterion_statistics(spark, folder):
+    """Occurrences, posts, authors, and first and last appearance of each criterion."""
+    return interest.criterion_statistics(post_ops.authored_occurrences(_tw(spark, folder).posts))
+
+
+def watch_suggestions(spark, folder, k=interest.DEFAULT_K):
+    """Criteria that each subscriber doesn't watch but that come with those they do."""
+    tw = _tw(spark, folder)
+    return interest.watch_suggestions(tw.criterion_occurrences, tw.saved_subscribers, k)
+
+
+def audience_overlap(spark, folder):
+    """How many subscribers every two criteria share."""
+    return interest.audience_overlap(_tw(spark, folder).saved_subscribers)
+
+
 # ---- whole jobs --------------------------------------------------------------
 
 
@@ -391,3 +410,12 @@ def tag_watch_resume(spark, folder, cut=None):
     run_batch(spark, posts, commands, f"{out}/store1", f"{out}/store2",
               state_in=f"{out}/state1", state_out=f"{out}/state2", since=cut)
     return spark.read.parquet(f"{out}/store2")
+
+
+def purge_deleted_posts(spark, folder):
+    """The archive of landed messages after deleted posts were taken out."""
+    from tagtally.plans.jobs import purge_deleted_posts as purge
+
+    out = work_folder(spark, "purge_deleted_posts")
+    purge(spark, table_path(folder, POSTS_TABLE), f"{out}/posts")
+    return spark.read.parquet(f"{out}/posts")

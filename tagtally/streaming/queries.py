@@ -68,6 +68,13 @@ def criterion_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_criterion_counts(spark, f"{out}/table")
 
 
+def trending_criteria(spark: SparkSession, folder: str) -> DataFrame:
+    out = work_folder(spark, "trending_criteria")
+    posts, _ = _streams(spark, folder)
+    _finish(jobs.start_hourly_counts(spark, posts, f"{out}/table", f"{out}/checkpoint"))
+    return jobs.read_trending_criteria(spark, f"{out}/table")
+
+
 def active_subscriptions_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = work_folder(spark, "active_subscriptions_stream")
     _, records = _streams(spark, folder)
