@@ -360,6 +360,11 @@ class TagWatch:
     def notifications(self) -> DataFrame:
         return notif_ops.subscribe_snapshots(self.written_intervals).unionByName(self.subscribed_updates)
 
+    @cached_property
+    def written_notifications(self) -> DataFrame:
+        """The notifications as a table, for results that read them more than once."""
+        return self._write(self.notifications, "notifications")
+
     @cached_property
     def deliveries(self) -> DataFrame:
         return notif_ops.deliveries(self.intervals, self.update_rows)

@@ -419,3 +419,13 @@ def purge_deleted_posts(spark, folder):
     out = work_folder(spark, "purge_deleted_posts")
     purge(spark, table_path(folder, POSTS_TABLE), f"{out}/posts")
     return spark.read.parquet(f"{out}/posts")
+
+
+def notification_change_log(spark, folder):
+    """Hour by hour, the notifications that were sent and those that late posts corrected."""
+    from tagtally.plans.jobs import CHANGES_SCHEMA, extend_change_log
+    from tagtally.streaming.sinks import read_appended
+
+    log = f"{work_folder(spark, 'notification_change_log')}/log"
+    extend_change_log(spark, table_path(folder, POSTS_TABLE), table_path(folder, COMMANDS_TABLE), log, close=True)
+    return read_appended(spark, log, CHANGES_SCHEMA)
