@@ -34,6 +34,7 @@ PERCENT = 75
 WIDTH = 6  # bytes of an n-gram's hash; a chance match shifts one overlap by one at most
 SEGMENTS = 8  # fragments in which a pair's overlap is counted
 RANGES = 64  # counts that bound a pair's overlap
+SLOTS = 1 << 22  # at most as many numbers are broadcast to find the likely documents' n-grams
 BLOCK = 1024  # documents of one n-gram that a task compares with as many others
 
 
@@ -79,7 +80,10 @@ def _by_rarity(found: DataFrame, likely: DataFrame, percent: int) -> DataFrame:
     links with it has one of them among its own.  ``ranges`` counts the n-grams
     by range of the global order.
     """
-    grams = found.where(F.size("items") > 0).join(likely.select("doc_id"), "doc_id", "left_semi").select("doc_id", F.explode("items").alias("item"))
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot")
+    taken = F.broadcast(likely.select(slot).distinct())  # so most n-grams of other documents aren't shuffled
+    some = found.where(F.size("items") > 0).select("doc_id", "items", slot).join(taken, "slot", "left_semi")
+    grams = some.join(likely.select("doc_id"), "doc_id", "left_semi").select("doc_id", F.explode("items").alias("item"))
     common = grams.groupBy("item").count().where("count > 1")
     shared = grams.join(common, "item").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("count", "item")))["item"].alias("items"))
     least = F.ceil(F.col("n") * percent / 100)
