@@ -24,6 +24,10 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     key = "spark.sql.streaming.stateStore.providerClass"
     if spark.conf.get(key, HDFS_PROVIDER) in ("", HDFS_PROVIDER):
         spark.conf.set(key, ROCKSDB_PROVIDER)
+    # A micro-batch then saves the keys it changed, not the files of the whole store.
+    changes = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    if spark.conf.get(changes, None) is None:
+        spark.conf.set(changes, "true")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
