@@ -36,7 +36,8 @@ class TokenBytes(dict):
 
     def __init__(self, ranks: bytes):
         pairs = (line.split() for line in ranks.splitlines() if line)
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs}, special_tokens={})
+        # Words come here already split, and splitting a very long one again would overflow the stack.
+        self.encoding = tiktoken.Encoding("ranks", pat_str=r"(?s:.+)", mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs}, special_tokens={})
         self.end = self.encoding.n_vocab
         self.split = regex.compile(PATTERN).findall
 
