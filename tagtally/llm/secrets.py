@@ -3,7 +3,7 @@
 Three plain patterns report assigned passwords and tokens, access key ids and
 long hexadecimal strings.  Beyond these, runs of base64 or hexadecimal digits
 are decoded and only reported if what comes out is built like a key or a signed
-token: nested lengths that fill the data exactly, a key file's header, or a
+token: a private key's fields with lengths that fill the data exactly, a key file's header, or a
 token header that names its signature algorithm.
 """
 
@@ -54,13 +54,37 @@ def fills_exactly(data: bytes, depth: int = 0) -> bool:
     return True
 
 
+def fields(data: bytes) -> list[tuple[int, bytes]]:
+    """Tag and content of each value in data for which ``fills_exactly`` holds."""
+    out, at = [], 0
+    while at < len(data):
+        tag, size = data[at], data[at + 1]
+        at += 2
+        if size > 127:
+            more = size - 128
+            size = int.from_bytes(data[at:at + more], "big")
+            at += more
+        out.append((tag, data[at:at + size]))
+        at += size
+    return out
+
+
 def is_key(data: bytes) -> bool:
-    """Whether decoded data is built like a private or public key."""
+    """Whether decoded data is built like a private key; public keys and certificates aren't secret.
+
+    A private key begins with its version, a small number, and then has either the
+    key's own numbers or a byte string.  An encrypted one is the cipher and a byte string.
+    """
     if data.startswith(b"openssh-key-v1\0"):
         return True
-    if len(data) >= 11 and data[:4] == b"\0\0\0\x07" and data[4:11] in (b"ssh-rsa", b"ssh-dss"):
+    if len(data) < 24 or data[0] != 0x30 or not fills_exactly(data):
+        return False
+    parts = fields(fields(data)[0][1])
+    tags = [tag for tag, _ in parts]
+    if tags == [0x30, 0x04]:
         return True
-    return len(data) >= 24 and data[0] == 0x30 and fills_exactly(data)
+    versioned = tags[:1] == [0x02] and parts[0][1] in (b"\0", b"\1")
+    return versioned and (0x04 in tags[1:3] or len(tags) >= 6 and set(tags[:6]) == {0x02})
 
 
 def decoded(text: str) -> Iterator[bytes]:

@@ -44,6 +44,38 @@ def test_structure_confirms_encoded_candidates():
     assert kinds("a eyJub3RoaW5n.e30.c2ln b") == []
 
 
+def test_only_private_keys():
+    """Keys made up for the test, in the layouts of the usual files."""
+    number = lambda n: der(2, b"\x5a" + random.Random(n).randbytes(n))
+    cipher = der(0x30, der(6, b"\x2a\x86\x48"), der(5))
+    private = [KEY, der(0x30, der(2, b"\0"), *[number(n) for n in (128, 3, 127, 64, 63, 62, 61, 60)]), der(0x30, der(2, b"\1"), der(4, bytes(32)), der(0xA0, der(6, b"\x2a\x86"))), der(0x30, cipher, der(4, bytes(200)))]
+    bits = der(3, b"\0" + bytes(200))
+    public = [der(0x30, cipher, bits), der(0x30, number(128), der(2, b"\1\0\1")), der(0x30, der(0x30, number(8), cipher, cipher), cipher, bits), b"\0\0\0\x07ssh-rsa\0\0\0\x03\1\0\1" + bytes(130)]
+    found = lambda data: "key" in dict(kinds(f"see {base64.b64encode(data).decode()} there"))
+    assert [found(k) for k in private] == [True] * 4 and [found(k) for k in public] == [False] * 4
+
+
+def plain_spans(text):
+    """The three plain patterns, each tried at every place from left to right."""
+    out = []
+    for kind, pattern, group, least in (("assign", r"""(?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 1, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)):
+        at = 0
+        while at < len(text):
+            m = re.compile(pattern).match(text, at)
+            if m and len(m[group]) >= least:
+                out.append((m.start(), kind, m.end()))
+            at = m.end() if m else at + 1
+    return sorted(out, key=lambda s: (s[0], KINDS.index(s[1])))
+
+
+def test_plain_patterns_on_random_texts():
+    rng = random.Random(8)
+    parts = ["password", "PassWd", "secret", "tokEn", "api_key", "APIKEY", "api", "AKIA", "Q7Z", "0a", "f19", "=", ":", " ", "'", '"', "é", "\n", ".", "abcdef", "x" * 12, "9" * 16]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randrange(1, 25)))
+        assert [(s, KINDS[k], e) for s, k, e in secrets_in(text) if k < 3] == plain_spans(text), text
+
+
 def test_table(spark, tmp_path):
     rng = random.Random(3)
     texts = [*ODD, "\U0001f600 api_key: " + "Zz9" * 5, "f" * 100_000, "-" * 50_000, "eyJ" * 30_000, prose(rng, 50)]
