@@ -14,14 +14,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtally.llm.letters import fold, gram_ids, pieces, sample_by_id
 
 UNKNOWN = "und"
 BITS = 16
-SAMPLE = 4000  # documents that a model is trained on at most
+SAMPLE = 4000  # documents that a model is trained on at most, beside the least of each language
+LEAST = 50  # documents of each language that it is trained on, where there are as many
 PENALTY = 12.0  # nats that a change of language costs
 STRETCH = 50_000  # words decoded in one go; longer texts have several such stretches
 
@@ -52,10 +53,16 @@ class LanguageModel:
 def train_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Fit trigram scores to rows (doc_id, text, lang) whose lang isn't null.
 
-    At most ``sample`` documents are used, chosen by doc_id.  Spark counts their
-    trigrams; the driver gets one table of counts for each language and task.
+    ``sample`` documents are used, chosen by doc_id, and ``LEAST`` of each language,
+    so that rare ones are learnt too.  Spark counts their trigrams; the driver gets
+    one table of counts for each language and task.
     """
-    chosen = sample_by_id(labelled.where("lang IS NOT NULL").select("doc_id"), sample)
+    rows = labelled.where("lang IS NOT NULL").select("doc_id", "lang")
+    # Ids fall into parts by their hash; the first by hash are found part by part, then among these.
+    order = F.struct(F.xxhash64("doc_id").alias("hash"), "doc_id")
+    first = lambda df, *by: df.withColumn("n", F.row_number().over(Window.partitionBy(*by).orderBy("order"))).where(F.col("n") <= LEAST).drop("n")
+    each = first(first(rows.select("lang", order.alias("order"), F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(1024)).alias("part")), "lang", "part"), "lang")
+    chosen = sample_by_id(rows.select("doc_id"), sample).union(each.select("order.doc_id")).distinct()
     texts = labelled.join(F.broadcast(chosen), "doc_id", "left_semi").select("text", "lang").repartition(4)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
