@@ -19,6 +19,8 @@ What keeps the join small, without losing a link:
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +37,7 @@ WIDTH = 6  # bytes of an n-gram's hash; a chance match shifts one overlap by one
 SEGMENTS = 8  # fragments in which a pair's overlap is counted
 RANGES = 64  # counts that bound a pair's overlap
 SLOTS = 1 << 22  # at most as many numbers are broadcast to find the likely documents' n-grams
-BLOCK = 1024  # documents of one n-gram that a task compares with as many others
+BLOCK = 1024  # documents of one n-gram that are compared with as many others at a time
 
 
 def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -122,35 +124,43 @@ def _links(spark: SparkSession, rare: DataFrame, percent: int) -> DataFrame:
 
     label = F.coalesce("component", "doc_id").alias("label")
     labelled = keep(spark, postings.join(first.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", "item", label), "postings")
-    split = labelled.groupBy("item").agg(F.min("label").alias("lo"), F.max("label").alias("hi"), F.count("*").alias("held")).where("lo <> hi")
-    open_ = labelled.join(split.select("item", F.ceil(F.col("held") / BLOCK).cast("int").alias("blocks")), "item")
-    rest = _blocks(open_.join(rare.select("doc_id", "n", "ranges"), "doc_id")).groupBy("task", "row", "col").applyInArrow(lambda t: _possible(t, percent), "a long, b long").distinct()
+    sizes = labelled.groupBy("item", "label").count().groupBy("item").agg(F.sum("count").alias("held"), F.max(F.struct("count", "label")).alias("top"))
+    split = keep(spark, sizes.where("held > top.count").select("item", "held", (F.col("held") - F.col("top.count")).alias("few"), F.col("top.label").alias("top")), "split-ngrams")
+    open_ = labelled.join(split, "item").join(rare.select("doc_id", "n", "ranges"), "doc_id")
+    tasks = math.ceil((split.agg(F.sum("held")).first()[0] or 0) / BLOCK) + 1
+    rest = _blocks(open_, tasks).groupBy("task", "row", "col").applyInArrow(lambda t: _possible(t, percent), "a long, b long").distinct()
     return components(first.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_overlapping(rest, rare, percent)))
 
 
-def _blocks(postings: DataFrame) -> DataFrame:
-    """Deal each n-gram's documents to tasks: short lists many to a task, long ones block by block."""
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    cells = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(F.least("own", j).alias("row"), F.greatest("own", j).alias("col")))
-    task = F.when(F.col("blocks") == 1, F.pmod("item", F.lit(4096))).otherwise(F.col("item"))
-    return postings.withColumn("own", own).select("doc_id", "item", "label", "n", "ranges", "own", task.alias("task"), F.explode(cells).alias("c")).select("*", "c.*").drop("c")
+def _blocks(postings: DataFrame, tasks: int) -> DataFrame:
+    """Deal each n-gram's documents to tasks: short lists many to a task, long ones block by block.
+
+    Of two documents in different groups, one at least isn't in the n-gram's largest
+    group.  These few are cut into rows of blocks and all documents into columns, so
+    that the many are copied once for each block of the few.
+    """
+    rows, cols = (F.greatest(F.ceil(F.col(c) / BLOCK), F.lit(1)).cast("int") for c in ("few", "held"))
+    place = F.xxhash64("doc_id")
+    cells = lambda n, cell: F.transform(F.sequence(F.lit(0), n - 1), cell)
+    whole = F.col("held") <= BLOCK
+    few = cells(cols, lambda j: F.struct(F.pmod(place, rows).cast("int").alias("row"), j.alias("col"), F.lit(True).alias("few")))
+    every = cells(rows, lambda i: F.struct(i.alias("row"), F.pmod(place, cols).cast("int").alias("col"), F.lit(False).alias("few")))
+    dealt = F.when(F.col("label") != F.col("top"), F.concat(few, every)).otherwise(every)
+    task = F.when(whole, F.pmod(F.xxhash64("item"), F.lit(tasks))).otherwise(F.col("item"))
+    return postings.select("doc_id", "item", "label", "top", "n", "ranges", task.alias("task"), F.explode(dealt).alias("c")).select("*", "c.*").drop("c")
 
 
 def _possible(table: pa.Table, percent: int) -> pa.Table:
     """Pairs of different labels under one n-gram whose bound on the overlap allows a link."""
-    table = table.sort_by([("item", "ascending"), ("doc_id", "ascending")])
-    item, doc, label, n, own = (table[c].to_numpy() for c in ("item", "doc_id", "label", "n", "own"))
+    table = table.sort_by([("item", "ascending"), ("few", "ascending"), ("doc_id", "ascending")])
+    item, doc, label, top, n, few = (table[c].to_numpy() for c in ("item", "doc_id", "label", "top", "n", "few"))
     ranges = np.frombuffer(b"".join(table["ranges"].to_pylist()), "<u4").reshape(-1, RANGES).astype(np.int32)
-    row, col = (table[c][0].as_py() for c in ("row", "col"))
     edges = np.flatnonzero(np.r_[True, item[1:] != item[:-1], True])
     found = []
     for s, e in zip(edges[:-1], edges[1:], strict=True):
-        names, counts = np.unique(label[s:e], return_counts=True)
-        minor = s + np.flatnonzero(label[s:e] != names[counts.argmax()])
-        for i in minor:  # of two different labels, one at least isn't the most common
-            other = s + np.flatnonzero(label[s:e] != label[i])
-            if row != col:
-                other = other[own[other] != own[i]]
+        cut = s + np.searchsorted(few[s:e], True)
+        for i in range(cut, e):  # each of the few meets the many, and those of the few before it
+            other = s + np.flatnonzero((label[s:cut] != label[i]) & ((label[s:cut] == top[i]) | (doc[s:cut] < doc[i])))
             most = np.minimum(ranges[i], ranges[other]).sum(1)
             hit = other[100 * most >= percent * (n[i] + n[other] - most)]
             if len(hit):

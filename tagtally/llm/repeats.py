@@ -9,6 +9,7 @@ not once per document; its other holders already know that it is repeated.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK = 2_000_000  # items that a map task holds before it sends them on
-LEAST_FRAGMENTS = 64  # so that a fragment fits in memory where few shuffle partitions are set
+FRAGMENT_BYTES = 32 << 20  # of text, whose items one task counts at a time
+LEAST_FRAGMENTS = 64  # so that small corpora are spread over many tasks too
 
 SENT = pa.schema([("fragment", pa.int32()), ("sure", pa.bool_()), ("ids", pa.binary()), ("counts", pa.binary()), ("items", pa.binary()), ("flags", pa.binary())])
 FOUND = "doc_id long, size long, items array<long>"
@@ -82,8 +84,8 @@ def repeated_items(docs: DataFrame, items: Items, width: int, with_sizes: bool)
     with part of its repeated items; with ``with_sizes`` one row a document has
     ``size``, the number of its items, and no items (elsewhere size is null).
     """
-    spark = docs.sparkSession
-    fragments = max(LEAST_FRAGMENTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    fragments = max(LEAST_FRAGMENTS, math.ceil(size / FRAGMENT_BYTES))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
