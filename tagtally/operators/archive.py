@@ -1,4 +1,4 @@
-"""The archive of landed messages without posts that were deleted at their source."""
+"""Archives of messages: without deleted posts, and with one message for each post."""
 
 from __future__ import annotations
 
@@ -28,3 +28,15 @@ def remaining_messages(messages: DataFrame, ids: DataFrame) -> DataFrame:
     others = rows.join(seen.where("gone OR n > 1").select("seq"), "seq", "left_anti")
     copies = rows.join(seen.where("NOT gone AND n > 1").select("seq"), "seq", "left_semi").dropDuplicates(["seq"])
     return others.unionByName(copies)
+
+
+def merged_posts(landed: DataFrame, topic: DataFrame) -> DataFrame:
+    """One row for each post that either collector received: its earliest message, and how many it had.
+
+    Both inputs have one row for each message (seq, ts, value).  Messages without a
+    post's id, delete notices among them, are left out.
+    """
+    named = lambda messages, collector: decode_posts(messages).where("reason IS NULL AND post_id IS NOT NULL").select("post_id", F.struct("ts", F.lit(collector).alias("collector"), "seq", "value").alias("m"))
+    posts = named(landed, "landed").unionByName(named(topic, "topic"))
+    first = posts.groupBy("post_id").agg(F.min("m").alias("m"), F.count("*").alias("messages"))
+    return first.select("post_id", "m.collector", "m.seq", "m.ts", "m.value", "messages")

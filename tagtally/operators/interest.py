@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,3 +60,65 @@ def audience_overlap(watched: DataFrame) -> DataFrame:
     b = a.toDF("subscriber", "criterion_b", "subscribers_b")
     both = a.join(b, "subscriber").where("criterion_a < criterion_b")
     return both.groupBy("criterion_a", "criterion_b", "subscribers_a", "subscribers_b").agg(F.count("*").alias("shared")).select("criterion_a", "criterion_b", "shared", "subscribers_a", "subscribers_b")
+
+
+def best_bursts(gains: list[float], gaps: list[float], cost: float) -> list[tuple[int, int]]:
+    """The runs (first, last) of places whose gains, less ``cost`` for each run, add up to most.
+
+    ``gaps[i]`` is what a run loses on its way from place i - 1 to i.  A criterion is in a
+    burst or not at each place, so the best sums of both states are carried along, each with
+    the runs that led to it.
+    """
+    idle, burst, start, before = 0.0, -math.inf, 0, None
+    runs = None  # the best finished runs, last one first: (first, last, earlier runs)
+    for i, gain in enumerate(gains):
+        if idle - cost > burst - gaps[i]:
+            burst, start, before = idle - cost, i, runs
+        else:
+            burst -= gaps[i]
+        burst += gain
+        if burst > idle:
+            idle, runs = burst, (start, i, before)
+    found = []
+    while runs:
+        found.append(runs[:2])
+        runs = runs[2]
+    return found[::-1]
+
+
+def criterion_bursts(hourly: DataFrame) -> DataFrame:
+    """The periods in which a criterion is far more frequent than its share of all traffic.
+
+    ``hourly`` has a count for each criterion and hour; it is read more than once, so it
+    should be a written table.  An hour gains ln 2 for each occurrence and loses what the
+    criterion's share of the hour's traffic would be; a period costs the logarithm of the
+    number of hours.  Hours without any traffic don't count.
+
+    Only criteria with enough occurrences to pay for a period are looked at.  A task holds
+    one criterion's hours at a time, which the time covered bounds, not the traffic.
+    """
+    hours = hourly.groupBy("hour").agg(F.sum("cnt").alias("traffic"))
+    size = hours.agg(F.count("*").alias("n"), F.sum("traffic").alias("traffic")).first()
+    cost, whole = math.log(max(size.n, 1)), size.traffic
+    placed = hours.withColumn("upto", F.sum("traffic").over(Window.orderBy("hour")))
+    own = F.sum("cnt").over(Window.partitionBy("criterion"))
+    rows = hourly.withColumn("own", own).where(F.col("own") * math.log(2) > cost).join(placed, "hour")
+
+    def find(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("hour", ignore_index=True)
+        share = rows["own"][0] / whole
+        before = rows["upto"] - rows["traffic"]
+        gains = math.log(2) * rows["cnt"] - share * rows["traffic"]
+        gaps = share * (before - rows["upto"].shift(fill_value=0))
+        runs = best_bursts(gains.tolist(), gaps.tolist(), cost)
+        out = pd.DataFrame({"first": [a for a, _ in runs], "last": [b for _, b in runs]}, dtype="int64")
+        first, last = out["first"].to_numpy(), out["last"].to_numpy()
+        upto = rows["cnt"].cumsum()
+        cnt = upto.to_numpy()[last] - (upto - rows["cnt"]).to_numpy()[first]
+        expected = share * (rows["upto"].to_numpy()[last] - before.to_numpy()[first])
+        return pd.DataFrame({
+            "criterion": rows["criterion"][0], "start_hour": rows["hour"].to_numpy()[first], "end_hour": rows["hour"].to_numpy()[last],
+            "cnt": cnt, "expected": expected, "weight": math.log(2) * cnt - expected - cost,
+        })
+
+    return rows.groupBy("criterion").applyInPandas(find, "criterion string, start_hour timestamp, end_hour timestamp, cnt long, expected double, weight double")

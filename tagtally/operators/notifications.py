@@ -121,3 +121,20 @@ def snapshot_deliveries(intervals: DataFrame) -> DataFrame:
 def deliveries(intervals: DataFrame, update_rows: DataFrame) -> DataFrame:
     """Every notification fanned out to one row per addressed subscriber."""
     return snapshot_deliveries(intervals).unionByName(update_rows.drop("block"))
+
+
+def subscriber_digests(running: DataFrame, intervals: DataFrame) -> DataFrame:
+    """One row per UTC day, subscriber and criterion that received something: how often, and the last count.
+
+    A criterion's counts rise with time, so each day has a range of them, and a span's
+    updates of that day are the counts that both ranges hold.  No single update is made.
+    """
+    day = lambda ts: F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int")).alias("day")
+    days = running.groupBy("criterion", day("ts")).agg(F.min("cnt").alias("first"), F.max("cnt").alias("last"))
+    last = F.least("last", "last_cnt")
+    first = F.greatest("first", F.col("start_cnt") + 1)
+    spans = intervals.where("last_cnt > start_cnt").select("criterion", "subscriber", "start_cnt", "last_cnt")
+    updates = days.join(spans, "criterion").where(first <= last).select("day", "subscriber", "criterion", (last - first + 1).alias("updates"), last.alias("cnt"))
+    snapshots = intervals.where(~F.col("carried")).select(day("start_ts"), "subscriber", "criterion", F.lit(0).cast("long").alias("updates"), F.col("start_cnt").alias("cnt"))
+    received = updates.unionByName(snapshots).groupBy("day", "subscriber", "criterion")
+    return received.agg(F.sum("updates").cast("long").alias("updates"), F.max("cnt").cast("long").alias("cnt"))

@@ -120,3 +120,34 @@ SELECT
     cell_ts
 FROM stat_table
 """
+
+
+def current_cells(batches: DataFrame) -> DataFrame:
+    """What a reader of the store's batches sees: each cell as its last batch wrote it."""
+    return batches.groupBy(*CELL_KEY).agg(F.max_by("value", "batch_id").alias("value"))
+
+
+def last_settled_batch(batches: DataFrame, later: int = 2) -> int | None:
+    """The batch that ``later`` others follow, or the first one if there are fewer."""
+    newest = batches.select("batch_id").distinct().orderBy(F.desc("batch_id")).limit(later + 1)
+    return newest.agg(F.min("batch_id")).first()[0]
+
+
+def folded_batches(batches: DataFrame, upto: int | None) -> DataFrame:
+    """The batches with those up to ``upto`` folded into one, which has its id; later ones stay as they are."""
+    snapshot = current_cells(batches.where(F.col("batch_id") <= upto)).select(F.lit(upto).cast("long").alias("batch_id"), *CELL_COLUMNS)
+    return snapshot.unionByName(batches.where(F.col("batch_id") > upto).select("batch_id", *CELL_COLUMNS))
+
+
+# The batches up to the third-last folded into one, in DuckDB SQL over a ``store_batches`` view.
+FOLDED_BATCHES_SQL = """
+WITH settled AS (SELECT min(batch_id) AS upto FROM (SELECT DISTINCT batch_id FROM store_batches ORDER BY batch_id DESC LIMIT 3))
+SELECT upto AS batch_id, row_key, family, qualifier, arg_max(value, b.batch_id) AS value
+FROM store_batches AS b, settled
+WHERE b.batch_id <= upto
+GROUP BY upto, row_key, family, qualifier
+UNION ALL
+SELECT batch_id, row_key, family, qualifier, value
+FROM store_batches, settled
+WHERE batch_id > upto
+"""

@@ -28,6 +28,7 @@ from tagtally.sources.store import read_stat_table
 
 POSTS_TABLE = "raw_posts"
 COMMANDS_TABLE = "command_log"
+BATCHES_TABLE = "store_batches"
 STORE_TABLE = "stat_table"
 
 

@@ -18,7 +18,7 @@ from tagtally.operators import commands as cmd_ops
 from tagtally.operators import posts as post_ops
 from tagtally.operators import interest, reports
 from tagtally.operators import subscriptions as sub_ops
-from tagtally.plans.batch import COMMANDS_TABLE, POSTS_TABLE, STORE_TABLE, TagWatch, table_path
+from tagtally.plans.batch import BATCHES_TABLE, COMMANDS_TABLE, POSTS_TABLE, STORE_TABLE, TagWatch, table_path
 from tagtally.session import checkpoint_dir
 from tagtally.sources.commands import read_command_log
 from tagtally.sources.posts import topic_posts
@@ -374,6 +374,13 @@ def audience_overlap(spark, folder):
     return interest.audience_overlap(_tw(spark, folder).saved_subscribers)
 
 
+def criterion_bursts(spark, folder):
+    """The periods in which a criterion is far more frequent than usual."""
+    hourly = criterion_hourly_counts(spark, folder)
+    checkpoint_dir(spark)
+    return interest.criterion_bursts(hourly.checkpoint())
+
+
 # ---- whole jobs --------------------------------------------------------------
 
 
@@ -412,6 +419,33 @@ def tag_watch_resume(spark, folder, cut=None):
     return spark.read.parquet(f"{out}/store2")
 
 
+def subscriber_digests(spark, folder):
+    """Each subscriber's daily summary of the criteria they follow, written by day."""
+    from tagtally.plans.jobs import write_digests
+
+    out = f"{work_folder(spark, 'subscriber_digests')}/digests"
+    write_digests(_tw(spark, folder), out)
+    return spark.read.schema("subscriber string, criterion string, updates long, cnt long, day date").parquet(out).select("day", "subscriber", "criterion", "updates", "cnt")
+
+
+def merged_posts(spark, folder):
+    """The archive that holds every post once, whichever collector received it."""
+    from tagtally.plans.jobs import merge_collectors
+
+    out = f"{work_folder(spark, 'merged_posts')}/posts"
+    merge_collectors(post_source(spark, folder), post_topic_source(spark, folder), out)
+    return spark.read.parquet(out)
+
+
+def store_compaction(spark, folder):
+    """The store's batches after all but the last two were folded into one."""
+    from tagtally.plans.jobs import compact_batches
+
+    out = f"{work_folder(spark, 'store_compaction')}/batches"
+    compact_batches(spark, table_path(folder, BATCHES_TABLE), out)
+    return spark.read.parquet(out)
+
+
 def purge_deleted_posts(spark, folder):
     """The archive of landed messages after deleted posts were taken out."""
     from tagtally.plans.jobs import purge_deleted_posts as purge

@@ -1,11 +1,15 @@
 """Statistics, trends, suggestions and the purged archive against plain passes in Python."""
 
 import collections
+import itertools
 import json
+import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from tagtally.operators.interest import best_bursts
 from tagtally.operators.posts import authored_occurrences, criterion_occurrences, parse_posts
 from tagtally.plans import queries as q
 from tagtally.sources.posts import read_posts
@@ -119,3 +123,38 @@ def test_ids_as_written_and_text_that_closes_its_list(spark):
     got = {r.seq: (r.post_id, r.is_valid) for r in parse_posts(df).collect()}
     assert got == {0: ("1.50", True), 1: ("1e3", True), 2: ("x1.50", True), 3: (None, False), 4: (None, False), 5: ("5", True)}
     assert criterion_occurrences(df).count() == authored_occurrences(df).count() == 0
+
+
+def test_bursts_are_the_best_states():
+    """Short series made up for the test, against every way to be in a burst or not."""
+    rng = random.Random(6)
+    for _ in range(100):
+        n, cost = rng.randrange(1, 6), rng.uniform(0.1, 2)
+        gains, gaps = [rng.gauss(0, 1.5) for _ in range(n)], [rng.choice([0, rng.random()]) for _ in range(n)]
+        every = [x for gain, gap in zip(gains, gaps, strict=True) for x in ([-gap] if gap else []) + [gain]]  # what lies between is a place too
+        best = max(
+            sum(x for x, on in zip(every, states, strict=True) if on) - cost * sum(on and not before for before, on in itertools.pairwise((0, *states)))
+            for states in itertools.product([0, 1], repeat=len(every))
+        )
+        found = sum(sum(gains[a:b + 1]) - sum(gaps[a + 1:b + 1]) - cost for a, b in best_bursts(gains, gaps, cost))
+        assert math.isclose(found, best, abs_tol=1e-9)
+
+
+def test_bursts(spark, folder, occurrences):
+    hours = collections.defaultdict(collections.Counter)
+    for r in occurrences:
+        hours[r.at // 3_600_000_000][r.criterion] += 1
+    order = sorted(hours)
+    traffic = [sum(hours[h].values()) for h in order]
+    want = {}
+    for criterion in {r.criterion for r in occurrences}:
+        cnt = [hours[h][criterion] for h in order]
+        expected = [t * sum(cnt) / sum(traffic) for t in traffic]
+        for a, b in best_bursts([math.log(2) * c - e for c, e in zip(cnt, expected, strict=True)], [0] * len(order), math.log(len(order))):
+            want[criterion, order[a], order[b]] = (sum(cnt[a:b + 1]), sum(expected[a:b + 1]))
+    rows = q.criterion_bursts(spark, folder).withColumns({"a": F.unix_seconds("start_hour"), "b": F.unix_seconds("end_hour")}).collect()
+    got = {(r.criterion, r.a // 3600, r.b // 3600): r for r in rows}
+    assert set(got) == set(want) and len(rows) == len(want)
+    for key, (cnt, expected) in want.items():
+        assert got[key].cnt == cnt and math.isclose(got[key].expected, expected, rel_tol=1e-9)
+        assert math.isclose(got[key].weight, math.log(2) * cnt - expected - math.log(len(order)), abs_tol=1e-6)
