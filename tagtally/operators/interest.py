@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_K = 10
+LONG_LIST = 512  # watched criteria from which on adding up all partners is cheaper than choosing among them
 
 
 def criterion_statistics(occurrences: DataFrame) -> DataFrame:
@@ -36,18 +37,47 @@ def rising_criteria(hourly: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     return risen.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def watch_suggestions(occurrences: DataFrame, watched: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """For each subscriber the ``k`` criteria most often in messages with those they watch, ties included.
+def criteria_together(occurrences: DataFrame, watched: DataFrame) -> DataFrame:
+    """Rows (w, criterion, n, place): in how many messages a watched criterion stands with another one.
 
-    ``watched`` has the pairs (criterion, subscriber).  Only watched criteria are
-    paired with the others of their message, and pairs are counted where they are made.
+    ``place`` numbers a watched criterion's partners from the most frequent one on.  Pairs
+    are counted where they are made.
     """
     messages = occurrences.groupBy("seq").agg(F.collect_set("criterion").alias("others"))
     held = messages.select(F.explode("others").alias("w"), "others").join(watched.select(F.col("criterion").alias("w")).distinct(), "w", "left_semi")
     together = held.select("w", F.explode("others").alias("criterion")).where("w <> criterion").groupBy("w", "criterion").agg(F.count("*").alias("n"))
-    scores = watched.withColumnRenamed("criterion", "w").join(together, "w").groupBy("subscriber", "criterion").agg(F.sum("n").alias("score"))
-    rank = F.rank().over(Window.partitionBy("subscriber").orderBy(F.desc("score")))
-    return scores.join(watched, ["subscriber", "criterion"], "left_anti").withColumn("rank", rank).where(F.col("rank") <= k)
+    return together.withColumn("place", F.row_number().over(Window.partitionBy("w").orderBy(F.desc("n"))))
+
+
+def watch_suggestions(together: DataFrame, watched: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """For each subscriber the ``k`` criteria most often in messages with those they watch, ties included.
+
+    ``watched`` has the pairs (criterion, subscriber), ``together`` is ``criteria_together``;
+    both are read more than once and should be written tables.
+
+    Most partners of a frequent criterion stand with it once or twice and can't be among
+    the best.  The most frequent partners alone give each subscriber ``k`` criteria and so
+    a score that the best ones reach at least.  Of those that reach it from ``m`` watched
+    criteria, one gives an ``m``-th of it or more.  Only such criteria get their whole score.
+    """
+    own = watched.withColumnRenamed("criterion", "w")
+    own = own.join(own.groupBy("subscriber").agg(F.count("*").alias("m")), "subscriber")
+    few, many = own.where(F.col("m") <= LONG_LIST), own.where(F.col("m") > LONG_LIST)
+    unwatched = lambda df: df.join(watched, ["subscriber", "criterion"], "left_anti")
+    scored = lambda df: unwatched(df.groupBy("subscriber", "criterion").agg(F.sum("n").alias("score")))
+
+    best = Window.partitionBy("subscriber").orderBy(F.desc("score"))
+    heads = together.where(F.col("place") <= 5 * k).select("w", "criterion", "n")
+    reached = scored(few.join(heads, "w")).withColumn("at", F.row_number().over(best)).where(F.col("at") == k).select("subscriber", "score")
+    # Counts meet by their number of binary digits, so that few pairs are compared in vain.
+    digits = lambda n: F.length(F.bin(n))
+    least = F.ceil(F.coalesce("score", F.lit(1)) / F.col("m"))
+    wanted = few.join(reached, "subscriber", "left").join(together.where("place = 1").select("w", F.col("n").alias("most")), "w").withColumn("least", least).where("least <= most")
+    wanted = wanted.select("subscriber", "w", "least", F.explode(F.sequence(digits("least"), digits("most"))).alias("digits"))
+    strong = wanted.join(together.withColumn("digits", digits("n")), ["w", "digits"]).where("n >= least").select("subscriber", "criterion").distinct()
+    looked_up = unwatched(strong).join(few.select("subscriber", "w"), "subscriber").join(together, ["w", "criterion"])
+    scores = scored(looked_up).unionByName(scored(many.join(together, "w")))
+    return scores.withColumn("rank", F.rank().over(best)).where(F.col("rank") <= k)
 
 
 def audience_overlap(watched: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tagtally.operators import arrival as arr_ops
 from tagtally.operators import commands as cmd_ops
+from tagtally.operators import interest
 from tagtally.operators import notifications as notif_ops
 from tagtally.operators import posts as post_ops
 from tagtally.operators import store as store_ops
@@ -413,6 +414,16 @@ class TagWatch:
     def saved_subscribers(self) -> DataFrame:
         return sub_ops.active_pairs(self.flagged_commands)
 
+    @cached_property
+    def written_subscribers(self) -> DataFrame:
+        """The pairs subscribed at the end as a table, for results that read them more than once."""
+        return self._write(self.saved_subscribers, "subscribers")
+
+    @cached_property
+    def written_together(self) -> DataFrame:
+        """How often watched criteria stand in a message with others, as a table."""
+        return self._write(interest.criteria_together(self.criterion_occurrences, self.written_subscribers), "together")
+
 
 def _time_slice(df: DataFrame, col: str, since, until, inclusive: bool) -> DataFrame:
     if since is not None:

@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tagtally.operators import interest
 from tagtally.operators.interest import best_bursts
 from tagtally.operators.posts import authored_occurrences, criterion_occurrences, parse_posts
 from tagtally.plans import queries as q
@@ -103,6 +104,23 @@ def test_suggestions_and_overlap(spark, folder, occurrences):
     assert got == {(a, b): (n, audience[a], audience[b]) for (a, b), n in shared.items()}
 
 
+@pytest.mark.parametrize("long_list", [512, 3])
+def test_suggestions_look_up_few_partners(spark, monkeypatch, long_list):
+    """Messages made up for the test: the best are found though most partners are never added up."""
+    monkeypatch.setattr(interest, "LONG_LIST", long_list)
+    rng = random.Random(8)
+    messages = [{f"c{int(rng.paretovariate(0.7)) % 400}" for _ in range(6)} for _ in range(1500)]
+    lists = {f"s{i}": {f"c{int(rng.paretovariate(0.7)) % 60}" for _ in range(1 + i % 7)} for i in range(40)}
+    occurrences = spark.createDataFrame([(i, c) for i, held in enumerate(messages) for c in held], "seq long, criterion string")
+    watched = spark.createDataFrame([(c, s) for s, own in lists.items() for c in own], "criterion string, subscriber string")
+    together = interest.criteria_together(occurrences, watched).localCheckpoint()
+    want = {}
+    for s, own in lists.items():
+        scores = collections.Counter(c for held in messages for c in held - own for _ in held & own)
+        want |= {(s, c): x for c, x in ranked(scores, 3).items()}
+    assert {(r.subscriber, r.criterion): (r.score, r["rank"]) for r in interest.watch_suggestions(together, watched, 3).collect()} == want
+
+
 def test_purged_archive(spark, folder):
     posts = {r.seq: r for r in q.parse_posts(spark, folder).collect()}
     source = {r.seq: r for r in q.post_source(spark, folder).collect()}
