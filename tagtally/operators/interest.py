@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 DEFAULT_K = 10
 LONG_LIST = 512  # watched criteria from which on adding up all partners is cheaper than choosing among them
+PART = 256  # criteria of a subscriber that are paired with as many others at a time
+TASK_PAIRS = 2_000_000  # pairs that a task makes, on average
 
 
 def criterion_statistics(occurrences: DataFrame) -> DataFrame:
@@ -83,13 +85,22 @@ def watch_suggestions(together: DataFrame, watched: DataFrame, k: int = DEFAULT_
 def audience_overlap(watched: DataFrame) -> DataFrame:
     """For every two criteria with common subscribers, how many they share.
 
-    ``watched`` has the pairs (criterion, subscriber).
+    ``watched`` has the pairs (criterion, subscriber); it is read more than once, so it
+    should be a written table.  A subscriber's criteria are cut into parts, and every two
+    parts are paired by themselves: one subscriber with very many criteria is spread over
+    many tasks, whose number follows that of the pairs.
     """
+    counts = watched.groupBy("subscriber").agg(F.count("*").alias("n"))
+    pairs = counts.agg(F.sum(F.expr("n * (n - 1) div 2"))).first()[0] or 0
+    tasks = max(int(watched.sparkSession.conf.get("spark.sql.shuffle.partitions")), pairs // TASK_PAIRS)
     sizes = watched.groupBy("criterion").agg(F.count("*").alias("n"))
-    a = watched.join(sizes, "criterion").select("subscriber", F.col("criterion").alias("criterion_a"), F.col("n").alias("subscribers_a"))
-    b = a.toDF("subscriber", "criterion_b", "subscribers_b")
-    both = a.join(b, "subscriber").where("criterion_a < criterion_b")
-    return both.groupBy("criterion_a", "criterion_b", "subscribers_a", "subscribers_b").agg(F.count("*").alias("shared")).select("criterion_a", "criterion_b", "shared", "subscribers_a", "subscribers_b")
+    place = F.row_number().over(Window.partitionBy("subscriber").orderBy("criterion")) - 1
+    placed = watched.withColumn("part", F.floor(place / PART)).join(sizes, "criterion")
+    parts = placed.groupBy("subscriber", "part").agg(F.collect_list(F.struct("criterion", "n")).alias("a"))
+    both = parts.join(parts.toDF("subscriber", "other", "b"), "subscriber").where("part <= other").repartition(tasks, "subscriber", "part", "other")
+    each = both.select(F.explode("a").alias("a"), "b").select("a", F.explode("b").alias("b")).where("a.criterion < b.criterion")
+    shared = each.groupBy(F.col("a.criterion").alias("criterion_a"), F.col("b.criterion").alias("criterion_b"), F.col("a.n").alias("subscribers_a"), F.col("b.n").alias("subscribers_b")).agg(F.count("*").alias("shared"))
+    return shared.select("criterion_a", "criterion_b", "shared", "subscribers_a", "subscribers_b")
 
 
 def best_bursts(gains: list[float], gaps: list[float], cost: float) -> list[tuple[int, int]]:

@@ -121,6 +121,15 @@ def test_suggestions_look_up_few_partners(spark, monkeypatch, long_list):
     assert {(r.subscriber, r.criterion): (r.score, r["rank"]) for r in interest.watch_suggestions(together, watched, 3).collect()} == want
 
 
+def test_overlap_of_a_long_list(spark, monkeypatch):
+    monkeypatch.setattr(interest, "PART", 4)
+    lists = {"ann": range(23), "bob": range(0, 23, 2), "eve": [5]}
+    watched = spark.createDataFrame([(f"#{c:02}", s) for s, own in lists.items() for c in own], "criterion string, subscriber string")
+    got = {(r.criterion_a, r.criterion_b): (r.shared, r.subscribers_a) for r in interest.audience_overlap(watched).collect()}
+    audience = lambda c: sum(c in own for own in lists.values())
+    assert got == {(f"#{a:02}", f"#{b:02}"): (1 + (a % 2 == b % 2 == 0), audience(a)) for a in range(23) for b in range(a + 1, 23)}
+
+
 def test_purged_archive(spark, folder):
     posts = {r.seq: r for r in q.parse_posts(spark, folder).collect()}
     source = {r.seq: r for r in q.post_source(spark, folder).collect()}
