@@ -19,3 +19,11 @@ def test_deliveries_of_a_busy_criterion_are_made_by_many_tasks(spark, monkeypatc
     monkeypatch.setattr(notifications, "TASK_DELIVERIES", 100)
     tasks = watch(spark).deliveries.where("kind = 'update'").groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in tasks) == 4000 and len(tasks) > 20
+
+
+def test_notices_are_kept_without_the_subscribers_of_updates(spark):
+    tw = watch(spark)
+    kept = tw.written_notices
+    assert kept.where("kind = 'update'").count() == 200 and kept.where("kind = 'update' AND subscribers IS NOT NULL").count() == 0
+    told = notifications.with_subscribers(kept.withColumn("told", F.col("cnt")), tw.written_intervals)
+    assert sorted(told.collect()) == sorted(tw.notifications.collect())
